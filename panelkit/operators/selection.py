@@ -239,4 +239,7 @@ def solve(candidates: DataFrame, requests: DataFrame, pool_cols: list[str]) -> D
     def run(key, cands: pd.DataFrame, rq: pd.DataFrame) -> pd.DataFrame:
         return solve_pool(cands, rq, pool_cols)
 
-    return pruned.groupBy(*pool_cols).cogroup(reqs.groupBy(*pool_cols)).applyInPandas(run, schema)
+    # Fresh column identities on both sides: both often derive from the same upstream plan.
+    left = pruned.select(*[F.col(c).alias(c) for c in pruned.columns])
+    right = reqs.select(*[F.col(c).alias(c) for c in reqs.columns])
+    return left.groupBy(*pool_cols).cogroup(right.groupBy(*pool_cols)).applyInPandas(run, schema)

@@ -223,3 +223,22 @@ def lineups_budget_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def lineups_all_formations(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
     return LU.lineups_all_formations(job.quotas, job.pool)
+
+
+# ---------------------------------------------------------------- backtests
+
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    from panelkit.plans import backtest as B
+    return B.walk_forward_backtest(_job(spark, folder).features)
+
+
+def hindsight_lineups(spark: SparkSession, folder: str) -> DataFrame:
+    from panelkit.plans import backtest as B
+    job = _job(spark, folder)
+    return B.hindsight_lineups(job.history, job.dimension, job.landing.league_seasons)
+
+
+def lineup_regret(spark: SparkSession, folder: str) -> DataFrame:
+    from panelkit.plans import backtest as B
+    job = _job(spark, folder)
+    return B.lineup_regret(job.features, job.history, job.dimension, job.landing.league_seasons)

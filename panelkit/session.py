@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,9 +47,13 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running jobs that write tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder before running jobs that write tables"
+            )
+        # Single-machine session without a configured folder: use a fresh private one.
+        path = tempfile.mkdtemp(prefix="panelkit-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 

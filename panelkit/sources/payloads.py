@@ -103,14 +103,18 @@ def parse_histories(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_rejects(parsed: DataFrame, source: str, cols: list[str], entity: bool, period: bool, page: bool) -> DataFrame:
+def row_id(cols: list[str]) -> Column:
+    """Identity of a landed row: a digest of all its columns, body included."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols], F.col("body"))), 256)
+
+
+def _distinct_rejects(parsed: DataFrame, source: str, cols: list[str], entity: bool, period: bool, page: bool,
+                      with_row_id: bool = False) -> DataFrame:
     """One row per distinct landed row that is rejected (bodies are not shuffled)."""
     rejected = parsed.where(F.col("reason").isNotNull()).select(
-        *[F.col(c) for c in cols],
-        F.sha2(F.coalesce(F.col("body"), F.lit("")), 256).alias("_body_sha"),
-        F.col("body").isNull().alias("_body_null"),
-        "reason",
-    ).dropDuplicates()
+        *[F.col(c) for c in cols], row_id(cols).alias("row_id"), "reason",
+    ).dropDuplicates(["row_id"])
+    extra = [F.concat(F.lit(source + ":"), F.col("row_id")).alias("row_id")] if with_row_id else []
     return rejected.select(
         F.lit(source).alias("source"),
         F.col("league_id").cast("bigint"),
@@ -120,6 +124,7 @@ def _distinct_rejects(parsed: DataFrame, source: str, cols: list[str], entity: b
         (F.col("page") if page else F.lit(None)).cast("int").alias("page"),
         F.col("fetched_at"),
         F.col("reason"),
+        *extra,
     )
 
 
@@ -128,16 +133,18 @@ MATCH_COLS = ["league_id", "season", "period", "fetched_at", "landed_at"]
 HISTORY_COLS = ["league_id", "season", "entity_id", "fetched_at", "landed_at", "http_status"]
 
 
-def market_rejects(market_pages: DataFrame) -> DataFrame:
-    return _distinct_rejects(parse_market(market_pages), "market_pages", MARKET_COLS, False, False, True)
+def market_rejects(market_pages: DataFrame, with_row_id: bool = False) -> DataFrame:
+    return _distinct_rejects(parse_market(market_pages), "market_pages", MARKET_COLS, False, False, True, with_row_id)
 
 
-def match_rejects(match_payloads: DataFrame) -> DataFrame:
-    return _distinct_rejects(parse_matches(match_payloads), "match_payloads", MATCH_COLS, False, True, False)
+def match_rejects(match_payloads: DataFrame, with_row_id: bool = False) -> DataFrame:
+    return _distinct_rejects(parse_matches(match_payloads), "match_payloads", MATCH_COLS, False, True, False,
+                             with_row_id)
 
 
-def history_rejects(history_payloads: DataFrame) -> DataFrame:
-    return _distinct_rejects(parse_histories(history_payloads), "history_payloads", HISTORY_COLS, True, False, False)
+def history_rejects(history_payloads: DataFrame, with_row_id: bool = False) -> DataFrame:
+    return _distinct_rejects(parse_histories(history_payloads), "history_payloads", HISTORY_COLS, True, False, False,
+                             with_row_id)
 
 
 def payload_rejects(market_pages: DataFrame, match_payloads: DataFrame, history_payloads: DataFrame) -> DataFrame:
