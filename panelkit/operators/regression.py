@@ -207,7 +207,7 @@ def fit_models(moments: DataFrame, group_cols: list[str], period_col: str, n_fea
         tagged = moments.select(*group_cols, F.col(period_col).cast("int").alias("_period"), "idx", "val",
                                 F.lit(None).cast("int").alias("_target"))
 
-    def per_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def per_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         stats = pdf[pdf["idx"].notna()]
         periods = sorted(stats["_period"].unique().tolist())
         by_period = {}

@@ -236,7 +236,7 @@ def solve(candidates: DataFrame, requests: DataFrame, pool_cols: list[str]) -> D
     schema = T.StructType([*pool_fields, *[T.StructField(q, T.IntegerType()) for q in QUOTA_COLS],
                            T.StructField("budget_cents", T.LongType()), *RESULT_FIELDS])
 
-    def run(key, cands: pd.DataFrame, rq: pd.DataFrame) -> pd.DataFrame:
+    def run(key: tuple, cands: pd.DataFrame, rq: pd.DataFrame) -> pd.DataFrame:
         return solve_pool(cands, rq, pool_cols)
 
     # Fresh column identities on both sides: both often derive from the same upstream plan.

@@ -184,7 +184,8 @@ def lineup_report(lineups: DataFrame, quotas: DataFrame, pool: DataFrame, snapsh
     dim = dimension.select("league_id", "season", "entity_id", "name", "team", "role")
     rows = members.join(own, ["league_id", "season", "period", "entity_id"], "left").join(
         dim, ["league_id", "season", "entity_id"], "left")
-    totals = rows.where(F.col("slot") == "starter").groupBy("scenario_id").agg(F.sum("price_prev").alias("lineup_total"))
+    totals = rows.where(F.col("slot") == "starter").groupBy("scenario_id").agg(
+        (F.sum(hundredths(F.col("price_prev"))) / 100.0).alias("lineup_total"))
     return rows.join(totals, "scenario_id", "left").select(
         "scenario_id", "slot", "role", "entity_id", "name", "team", F.col("price_prev").alias("price"),
         "points_forecast", "appreciation", "lineup_total")

@@ -11,11 +11,13 @@ replaces exactly the versions it writes.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelkit.session import shared_dir
 
@@ -58,11 +60,32 @@ class Store:
         if not fs.rename(s, d):
             raise OSError(f"could not move {src} to {dst}")
 
+    def _write_schema(self, name: str, schema: T.StructType) -> None:
+        """Keep the table's schema beside its files, so an empty table still reads back."""
+        fs, p = self._fs(f"{self.path(name)}/_schema.json")
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(schema.json().encode("utf-8")))
+        finally:
+            out.close()
+
+    def _read_schema(self, name: str) -> T.StructType | None:
+        fs, p = self._fs(f"{self.path(name)}/_schema.json")
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return T.StructType.fromJson(json.loads(text))
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def complete(self, name: str) -> bool:
-        return self.exists(f"{self.path(name)}/_SUCCESS")
+        """True once a write of the table has finished (the schema file is written last)."""
+        return self.exists(f"{self.path(name)}/_schema.json")
 
     # -- writes
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
@@ -78,6 +101,7 @@ class Store:
             self._rename(target, old)
         self._rename(staging, target)
         self._remove_own(old)
+        self._write_schema(name, df.schema)
         return self.read(name)
 
     def write_versions(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
@@ -87,6 +111,7 @@ class Store:
             return self.replace(name, df, partition_by)
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
+        self._write_schema(name, df.schema)
         return self.read(name)
 
     def upsert(self, name: str, df: DataFrame, key: list[str], newer: str | None = None) -> DataFrame:
@@ -108,4 +133,6 @@ class Store:
         return out
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        schema = self._read_schema(name)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
