@@ -11,6 +11,7 @@ from panelkit.plans import features as FT
 from panelkit.plans import forecast as FC
 from panelkit.plans import ingest as I
 from panelkit.plans import lineups as LU
+from panelkit.session import materialize
 from panelkit.sources.tables import Landing, load_landing
 
 
@@ -31,7 +32,7 @@ class Job:
 
     @cached_property
     def dimension(self) -> DataFrame:
-        return I.entity_dimension(self.landing.market_pages)
+        return materialize(I.entity_dimension(self.landing.market_pages))
 
     @cached_property
     def schedule(self) -> DataFrame:
@@ -39,19 +40,19 @@ class Job:
 
     @cached_property
     def history(self) -> DataFrame:
-        return I.entity_history(self.landing, self.codes, self.dimension)
+        return materialize(I.entity_history(self.landing, self.codes, self.dimension))
 
     @cached_property
     def features(self) -> DataFrame:
-        return FT.feature_table(self.landing, self.codes, self.history, self.dimension, self.schedule)
+        return materialize(FT.feature_table(self.landing, self.codes, self.history, self.dimension, self.schedule))
 
     @cached_property
     def points(self) -> DataFrame:
-        return FC.forecast_points(self.features, self.landing.league_seasons)
+        return materialize(FC.forecast_points(self.features, self.landing.league_seasons))
 
     @cached_property
     def prices(self) -> DataFrame:
-        return FC.forecast_prices(self.features, self.landing.league_seasons, self.points)
+        return materialize(FC.forecast_prices(self.features, self.landing.league_seasons, self.points))
 
     @cached_property
     def current_rows(self) -> DataFrame:
@@ -62,7 +63,7 @@ class Job:
 
     @cached_property
     def pool(self) -> DataFrame:
-        return LU.candidate_pool(self.current_rows)
+        return materialize(LU.candidate_pool(self.current_rows))
 
     @cached_property
     def quotas(self) -> DataFrame:
@@ -70,4 +71,4 @@ class Job:
 
     @cached_property
     def lineups(self) -> DataFrame:
-        return LU.pick_lineups(self.quotas, self.pool)
+        return materialize(LU.pick_lineups(self.quotas, self.pool))

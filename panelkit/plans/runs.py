@@ -227,3 +227,27 @@ def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     except StopRequested:
         pass
     return restartable_ingest(spark, landing, store)
+
+
+# ---------------------------------------------------------------- current-payload tables
+
+def payload_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the quarantine of every unusable landed row and return it as written."""
+    landing, store = load_landing(spark, folder), _store(spark, folder)
+    rejects = P.payload_rejects(landing.market_pages, landing.match_payloads, landing.history_payloads)
+    return store.replace("payload_rejects", rejects)
+
+
+def latest_history_payloads_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the newest accepted history payload per athlete-season into the current-payload
+    table (a stored row is replaced only by a later fetch) and return the table."""
+    landing, store = load_landing(spark, folder), _store(spark, folder)
+    latest = P.latest_history_payloads(landing.history_payloads)
+    return store.upsert("current_history_payloads", latest, KEY, newer="fetched_at")
+
+
+def latest_match_payloads_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the newest accepted fixtures payload per round into the current-payload table."""
+    landing, store = load_landing(spark, folder), _store(spark, folder)
+    latest = P.latest_match_payloads(landing.match_payloads)
+    return store.upsert("current_match_payloads", latest, P.MATCH_KEY, newer="fetched_at")

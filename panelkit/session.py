@@ -61,10 +61,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure the context checkpoints into the shared folder and return that folder."""
     path = shared_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+        spark.sparkContext.setCheckpointDir(os.path.join(path, "checkpoints"))
     return path
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "panelkit", name, uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Cut the lineage of a DataFrame that several later steps reuse.
+
+    Writes it once to the shared checkpoint folder (a reliable checkpoint that
+    survives the loss of executors), so downstream plans start from the stored
+    rows instead of recomputing the upstream jobs for every reference.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

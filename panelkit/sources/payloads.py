@@ -53,8 +53,13 @@ HISTORY_KEY = ["league_id", "season", "entity_id"]
 REJECT_COLUMNS = ["source", "league_id", "season", "entity_id", "period", "page", "fetched_at", "reason"]
 
 
-def _parse(body: Column, schema: str) -> Column:
-    return F.from_json(body, schema, JSON_OPTIONS)
+def _with_doc(df: DataFrame, schema: str) -> DataFrame:
+    """Adds ``doc``, the body parsed once.
+
+    The parse is produced by a one-element generator: filters and projections
+    above it read its output and can not inline (and so repeat) the parse.
+    """
+    return df.select("*", F.explode(F.array(F.from_json(F.col("body"), schema, JSON_OPTIONS))).alias("doc"))
 
 
 def _reason(http_status: Column | None, body: Column, shape_ok: Column) -> Column:
@@ -77,7 +82,7 @@ def parse_market(pages: DataFrame) -> DataFrame:
         & doc["atletas"].isNotNull()
         & ~F.exists(doc["atletas"], lambda a: a.isNull())
     )
-    return pages.withColumn("doc", _parse(F.col("body"), MARKET_SCHEMA)).withColumn(
+    return _with_doc(pages, MARKET_SCHEMA).withColumn(
         "reason", _reason(F.col("http_status"), F.col("body"), shape_ok)
     )
 
@@ -85,7 +90,7 @@ def parse_market(pages: DataFrame) -> DataFrame:
 def parse_matches(payloads: DataFrame) -> DataFrame:
     doc = F.col("doc")
     shape_ok = doc.isNotNull() & doc[CORRUPT].isNull() & doc["partidas"].isNotNull()
-    return payloads.withColumn("doc", _parse(F.col("body"), MATCH_SCHEMA)).withColumn(
+    return _with_doc(payloads, MATCH_SCHEMA).withColumn(
         "reason", _reason(None, F.col("body"), shape_ok)
     )
 
@@ -98,7 +103,7 @@ def parse_histories(payloads: DataFrame) -> DataFrame:
         & doc["rodadas"].isNotNull()
         & ~F.exists(doc["rodadas"], lambda e: e.isNull() | e["rodada"].isNull())
     )
-    return payloads.withColumn("doc", _parse(F.col("body"), HISTORY_SCHEMA)).withColumn(
+    return _with_doc(payloads, HISTORY_SCHEMA).withColumn(
         "reason", _reason(F.col("http_status"), F.col("body"), shape_ok)
     )
 

@@ -34,6 +34,25 @@ class Landing:
         return Landing(**values)
 
 
+PAYLOAD_TABLES = ("market_pages", "match_payloads", "history_payloads")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    JSON parsing is the costly step of every payload job. A scan of many files
+    already has enough splits and is returned unchanged (no shuffle); a scan of
+    one unsplittable file would otherwise parse everything in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def load_landing(spark: SparkSession, folder: str) -> Landing:
     """Scan ``<folder>/<table>.parquet`` for every landed table."""
-    return Landing(**{name: spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in TABLE_NAMES})
+    tables = {name: spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in TABLE_NAMES}
+    for name in PAYLOAD_TABLES:
+        tables[name] = spread(tables[name])
+    return Landing(**tables)
