@@ -242,3 +242,8 @@ def lineup_regret(spark: SparkSession, folder: str) -> DataFrame:
     from panelkit.plans import backtest as B
     job = _job(spark, folder)
     return B.lineup_regret(job.features, job.history, job.dimension, job.landing.league_seasons)
+
+
+def feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Panel rows with trailing means, current team and role, fixture side and team means."""
+    return FT.with_team_means(_job(spark, folder).features)
