@@ -217,10 +217,16 @@ def counter_code_list(landing: Landing) -> list[str]:
     return order_codes(rule_codes, payload_codes(landing.history_payloads))
 
 
-def widen_counters(history_payloads: DataFrame, codes: list[str] | None = None) -> DataFrame:
-    """Sparse counter maps to one raw count column ``n_<code>`` per code (0 when absent)."""
+def widen_counters(history_payloads: DataFrame, codes: list[str] | None = None,
+                   rule_codes: list[str] | None = None) -> DataFrame:
+    """Sparse counter maps to one raw count column ``n_<code>`` per code (0 when absent).
+
+    Without ``codes``, the codes of the payloads are used, ordered like the panel's
+    counter columns (``rule_codes`` only decide that order).
+    """
     if codes is None:
-        codes = order_codes([], payload_codes(history_payloads))
+        found = payload_codes(history_payloads)
+        codes = [c for c in order_codes(rule_codes or [], found) if c in set(found)]
     entries = _latest_round_entries(history_payloads)
     return entries.select(
         *KEY, F.col("rodada").alias("period"),

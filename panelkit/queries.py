@@ -76,7 +76,9 @@ def history_rounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def widen_counters(spark: SparkSession, folder: str) -> DataFrame:
-    return I.widen_counters(_job(spark, folder).landing.history_payloads)
+    landing = _job(spark, folder).landing
+    rule_codes = [r["code"] for r in landing.scoring_rules.select("code").distinct().collect()]
+    return I.widen_counters(landing.history_payloads, rule_codes=rule_codes)
 
 
 def weight_counters(spark: SparkSession, folder: str) -> DataFrame:

@@ -134,5 +134,7 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         schema = self._read_schema(name)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(name))
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        # Partition columns come back last from the reader; restore the written order.
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
