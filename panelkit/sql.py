@@ -7,7 +7,13 @@ by the tests to check the Spark jobs.
 from __future__ import annotations
 
 from panelkit.plans.lineups_sql import FORMATION_QUOTAS_SQL
-from panelkit.plans.ingest_sql import LATEST_MATCH_PAYLOADS_SQL, TEAM_SCHEDULE_SQL
+from panelkit.plans.ingest_sql import (
+    HISTORY_GAPS_SQL,
+    LATEST_HISTORY_PAYLOADS_SQL,
+    LATEST_MATCH_PAYLOADS_SQL,
+    MARKET_DIMENSIONS_SQL,
+    TEAM_SCHEDULE_SQL,
+)
 
 
 def reference_sql() -> dict[str, str]:
@@ -15,4 +21,7 @@ def reference_sql() -> dict[str, str]:
         "formation_quotas": FORMATION_QUOTAS_SQL,
         "latest_match_payloads": LATEST_MATCH_PAYLOADS_SQL,
         "team_schedule": TEAM_SCHEDULE_SQL,
+        "market_dimensions": MARKET_DIMENSIONS_SQL,
+        "latest_history_payloads": LATEST_HISTORY_PAYLOADS_SQL,
+        "history_gaps": HISTORY_GAPS_SQL,
     }
