@@ -55,8 +55,12 @@ def prune_candidates(candidates: DataFrame, requests: DataFrame, pool_cols: list
     kept = joined.where(
         (F.col("_q") > 0) & (F.col("cost_cents") >= 0) & (F.col("cost_cents") <= F.col("_max_budget"))
     )
+    # A literal bound lets Spark cut each (pool, role, cost) group to its top rows map-side
+    # (WindowGroupLimit) before the shuffle; the per-pool quota then applies exactly.
+    bound = requests.agg(F.max(F.greatest(*[F.col(q) for q in QUOTA_COLS])).alias("q")).collect()[0]["q"] or 0
     w = Window.partitionBy(*pool_cols, "role", "cost_cents").orderBy(F.col("value_units").desc(), F.col("entity_id"))
-    return kept.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= F.col("_q")).select(
+    ranked = kept.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= F.lit(int(bound)))
+    return ranked.where(F.col("_rank") <= F.col("_q")).select(
         *pool_cols, "entity_id", "role", "cost_cents", "value_units"
     )
 

@@ -89,10 +89,18 @@ def candidate_pool(snapshot: DataFrame) -> DataFrame:
     )
 
 
+# Budgets above this (in currency units) buy any lineup; clamping keeps cents within BIGINT.
+BUDGET_CEILING = 1e12
+
+
+def budget_cents(budget: Column) -> Column:
+    return hundredths(F.least(budget, F.lit(BUDGET_CEILING)))
+
+
 def _valid_requests(quotas: DataFrame) -> DataFrame:
     return quotas.where("valid").select(
         "scenario_id", "league_id", "season", F.col("as_of_period").alias("period"), "objective", *S.QUOTA_COLS,
-        hundredths(F.col("budget")).alias("budget_cents"),
+        budget_cents(F.col("budget")).alias("budget_cents"),
     )
 
 
@@ -196,7 +204,7 @@ def lineups_budget_sweep(quotas: DataFrame, pool: DataFrame) -> DataFrame:
     combos = quotas.where("valid").select("league_id", "season", F.col("as_of_period").alias("period"), "formation",
                                           "objective", *S.QUOTA_COLS).distinct()
     budgets = F.array(*[F.lit(b) for b in SWEEP_BUDGETS])
-    reqs = combos.select("*", F.explode(budgets).alias("budget")).withColumn("budget_cents", hundredths(F.col("budget")))
+    reqs = combos.select("*", F.explode(budgets).alias("budget")).withColumn("budget_cents", budget_cents(F.col("budget")))
     answers = S.solve(pool, reqs, POOL)
     out = reqs.join(answers, [*POOL, *S.QUOTA_COLS, "budget_cents"], "left")
     return _to_result(out).select("league_id", "season", "formation", "objective", "budget", "feasible",
