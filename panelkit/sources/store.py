@@ -3,7 +3,8 @@
 Tables live under a root folder on the shared file system (by default below
 ``spark.checkpoint.dir``). A table is written to a staging folder and then
 renamed into place, so readers and restarted jobs see either the old or the
-new complete table, never a partial one. Versioned tables are partitioned by
+new complete table, never a partial one. Replaced versions are moved to
+``_old/`` under the root and kept; retention is left to the operator. Versioned tables are partitioned by
 their version columns and written with dynamic partition overwrite, so a rerun
 replaces exactly the versions it writes.
 """
@@ -44,7 +45,7 @@ class Store:
         return fs.exists(p)
 
     def _remove_own(self, path: str) -> None:
-        """Delete a folder this store wrote (only ever called on paths below the root)."""
+        """Delete a staging folder this store wrote in the same run (only below the root)."""
         if not path.startswith(self.root + "/"):
             raise ValueError(f"refusing to delete {path}: not below {self.root}")
         fs, p = self._fs(path)
@@ -96,11 +97,10 @@ class Store:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
-        old = f"{self.root}/_old/{name}-{uuid.uuid4().hex}"
         if self.exists(target):
-            self._rename(target, old)
+            # The previous version is set aside, not deleted: it was written by an earlier run.
+            self._rename(target, f"{self.root}/_old/{name}-{uuid.uuid4().hex}")
         self._rename(staging, target)
-        self._remove_own(old)
         self._write_schema(name, df.schema)
         return self.read(name)
 
