@@ -55,10 +55,20 @@ def feature_table(landing: Landing, codes: list[str] | None = None, history: Dat
     )
 
 
+def with_unmatched_fixtures(features: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Add fixture rows no athlete row matched (entity_id null), completing the full outer
+    join of athlete rows and fixtures on league, season, round and team."""
+    keys = ["league_id", "season", "period", "team_id"]
+    fixtures = schedule.select(*keys, "opponent_id", "is_home")
+    unmatched = fixtures.join(features.where(F.col("team_id").isNotNull()).select(*keys), keys, "left_anti")
+    return features.unionByName(unmatched, allowMissingColumns=True)
+
+
 def team_round_means(features: DataFrame) -> DataFrame:
     """Per league, season, round and team: null-skipping means of points, price, mpv and counters."""
     measures = ["points", "price", "mpv", *scout_columns(features)]
-    return features.where(F.col("team_id").isNotNull()).groupBy("league_id", "season", "period", "team_id").agg(
+    athletes = features.where(F.col("entity_id").isNotNull() & F.col("team_id").isNotNull())
+    return athletes.groupBy("league_id", "season", "period", "team_id").agg(
         F.count(F.lit(1)).alias("n_athletes"), *[F.avg(c).alias(f"{c}_team") for c in measures]
     )
 

@@ -194,9 +194,15 @@ def lineup_report(lineups: DataFrame, quotas: DataFrame, pool: DataFrame, snapsh
         dim, ["league_id", "season", "entity_id"], "left")
     totals = rows.where(F.col("slot") == "starter").groupBy("scenario_id").agg(
         (F.sum(hundredths(F.col("price_prev"))) / 100.0).alias("lineup_total"))
-    return rows.join(totals, "scenario_id", "left").select(
+    report = rows.join(totals, "scenario_id", "left").select(
         "scenario_id", "slot", "role", "entity_id", "name", "team", F.col("price_prev").alias("price"),
         "points_forecast", "appreciation", "lineup_total")
+    return order_lineup(report)
+
+
+def order_lineup(report: DataFrame) -> DataFrame:
+    """Starters before reserves, then by role name, per scenario (a small, report-sized sort)."""
+    return report.orderBy("scenario_id", F.col("slot").desc(), "role", "entity_id")
 
 
 def lineups_budget_sweep(quotas: DataFrame, pool: DataFrame) -> DataFrame:

@@ -247,5 +247,7 @@ def lineup_regret(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Panel rows with trailing means, current team and role, fixture side and team means."""
-    return FT.with_team_means(_job(spark, folder).features)
+    """Panel rows with trailing means, current team and role, fixture side and team means,
+    plus the fixtures no athlete row matched (entity_id null)."""
+    job = _job(spark, folder)
+    return FT.with_unmatched_fixtures(FT.with_team_means(job.features), job.schedule)
