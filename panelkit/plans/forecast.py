@@ -223,3 +223,11 @@ def forecast_snapshot(features: DataFrame, league_seasons: DataFrame, points: Da
         "price_prev", price.alias("price"), "price_mean",
         F.when(current, price - F.col("price_mean")).alias("appreciation"),
     )
+
+
+def holdout_by_role(features: DataFrame, league_seasons: DataFrame) -> DataFrame:
+    """Points-model error on evaluation rounds per open league-season and role (rounded values)."""
+    preds = points_predictions(features, league_seasons).where(F.col("split") == "eval")
+    roles = features.select(*KEY, "role")
+    rows = preds.join(roles, KEY, "left")
+    return rows.groupBy(*GROUP, "role").agg(*R.mse_r2(F.col("actual"), F.col("predicted")))

@@ -172,6 +172,11 @@ def holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return FC.holdout_metrics(job.features, job.landing.league_seasons)
 
 
+def holdout_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    job = _job(spark, folder)
+    return FC.holdout_by_role(job.features, job.landing.league_seasons)
+
+
 def fit_price_slope(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
     return FC.price_model(job.features, job.landing.league_seasons)
