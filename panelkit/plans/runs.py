@@ -134,7 +134,7 @@ def read_panel_snapshot(spark: SparkSession, folder: str) -> DataFrame:
         write_panel_snapshot(spark, folder)
     wanted = FC.open_seasons(landing.league_seasons).withColumnRenamed("current_period", "as_of")
     table = store.read("panel_snapshots")
-    return table.join(F.broadcast(wanted), ["league_id", "season", "as_of"], "left_semi").drop("as_of")
+    return table.join(wanted, ["league_id", "season", "as_of"], "left_semi").drop("as_of")
 
 
 # ---------------------------------------------------------------- incremental merge
@@ -162,7 +162,7 @@ def merge_histories(store: Store, landing: Landing, batch: DataFrame, codes: lis
     wanted = batch.join(changed.select(*KEY, "fetched_at"), [*KEY, "fetched_at"], "left_semi")
     rebuilt = I.entity_history(landing.replace(history_payloads=wanted), codes, dimension)
     parts = changed.select("league_id", "season").distinct()
-    current = store.read(panel).join(F.broadcast(parts), ["league_id", "season"], "left_semi")
+    current = store.read(panel).join(parts, ["league_id", "season"], "left_semi")
     merged = current.join(changed.select(*KEY), KEY, "left_anti").unionByName(rebuilt)
     staged = store.replace("_merge/panel_part", merged)
     store.write_versions(panel, staged, ["league_id", "season"])
