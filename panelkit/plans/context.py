@@ -18,16 +18,20 @@ from panelkit.sources.tables import Landing, load_landing
 class Job:
     """Lazily built DataFrames of the whole pipeline; each is built once per job."""
 
-    def __init__(self, spark: SparkSession, landing: Landing):
+    def __init__(self, spark: SparkSession, landing: Landing, codes: list[str] | None = None):
         self.spark = spark
         self.landing = landing
+        if codes is not None:
+            # Known counter codes skip the discovery job (a full parse of the history payloads).
+            self.__dict__["codes"] = list(codes)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Job":
-        return cls(spark, load_landing(spark, folder))
+    def from_folder(cls, spark: SparkSession, folder: str, codes: list[str] | None = None) -> "Job":
+        return cls(spark, load_landing(spark, folder), codes)
 
     @cached_property
     def codes(self) -> list[str]:
+        """Counter codes of the rule sets and of any accepted payload (one discovery job)."""
         return I.counter_code_list(self.landing)
 
     @cached_property
