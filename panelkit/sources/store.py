@@ -109,8 +109,7 @@ class Store:
         target = self.path(name)
         if not self.exists(target):
             return self.replace(name, df, partition_by)
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(target)
         self._write_schema(name, df.schema)
         return self.read(name)
 
