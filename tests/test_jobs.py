@@ -54,10 +54,11 @@ def test_rerun_keeps_other_versions(spark, odd):
     from pyspark.sql import functions as F
 
     written = RUNS.write_panel_snapshot(spark, odd)
+    current_rows = written.where(F.col("as_of") > 1).count()
     store = RUNS._store(spark, odd)
     older = written.where(F.col("as_of") > 1).limit(5).withColumn("as_of", F.lit(1))
     store.write_versions("panel_snapshots", spark.createDataFrame(older.collect(), written.schema),
                          ["league_id", "season", "as_of"])
     again = RUNS.write_panel_snapshot(spark, odd)
     assert again.where(F.col("as_of") == 1).count() == 5
-    assert again.where(F.col("as_of") > 1).count() == written.where(F.col("as_of") > 1).count()
+    assert again.where(F.col("as_of") > 1).count() == current_rows
