@@ -12,6 +12,7 @@ from panelkit.plans import forecast as FC
 from panelkit.plans import ingest as I
 from panelkit.plans import lineups as LU
 from panelkit.session import materialize
+from panelkit.sources import payloads as P
 from panelkit.sources.tables import Landing, load_landing
 
 
@@ -29,10 +30,15 @@ class Job:
     def from_folder(cls, spark: SparkSession, folder: str, codes: list[str] | None = None) -> "Job":
         return cls(spark, load_landing(spark, folder), codes)
 
+    @cached_property
+    def latest_histories(self) -> DataFrame:
+        """Newest accepted history document per athlete-season, with the codes of all its fetches."""
+        return materialize(P.latest_history_docs(self.landing.history_payloads, with_codes=True))
+
     @cached_property
     def codes(self) -> list[str]:
-        """Counter codes of the rule sets and of any accepted payload (one discovery job)."""
-        return I.counter_code_list(self.landing)
+        """Counter codes of the rule sets and of any accepted payload."""
+        return I.counter_code_list(self.landing, self.latest_histories)
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -44,7 +50,7 @@ class Job:
 
     @cached_property
     def history(self) -> DataFrame:
-        return materialize(I.entity_history(self.landing, self.codes, self.dimension))
+        return materialize(I.entity_history(self.landing, self.codes, self.dimension, self.latest_histories))
 
     @cached_property
     def features(self) -> DataFrame:

@@ -211,10 +211,19 @@ def payload_codes(history_payloads: DataFrame) -> list[str]:
     return discover_codes(accepted.select(F.explode("doc.rodadas.scouts").alias("scouts")))
 
 
-def counter_code_list(landing: Landing) -> list[str]:
-    """Codes of the scoring rules plus those found in accepted payloads, in column order."""
+def counter_code_list(landing: Landing, latest: DataFrame | None = None) -> list[str]:
+    """Codes of the scoring rules plus those found in accepted payloads, in column order.
+
+    With ``latest`` from ``latest_history_docs(..., with_codes=True)`` the payload
+    codes are read from its ``codes_seen`` column instead of parsing again.
+    """
     rule_codes = {r["code"] for r in landing.scoring_rules.select("code").distinct().collect()}
-    return order_codes(rule_codes, payload_codes(landing.history_payloads))
+    if latest is None:
+        found = payload_codes(landing.history_payloads)
+    else:
+        seen = latest.select(F.explode("codes_seen").alias("code")).distinct().collect()
+        found = sorted(r["code"] for r in seen if r["code"] is not None)
+    return order_codes(rule_codes, found)
 
 
 def widen_counters(history_payloads: DataFrame, codes: list[str] | None = None,
@@ -290,11 +299,13 @@ HISTORY_BASE_COLUMNS = [
 ]
 
 
-def entity_history(landing: Landing, codes: list[str] | None = None, dimension: DataFrame | None = None) -> DataFrame:
+def entity_history(landing: Landing, codes: list[str] | None = None, dimension: DataFrame | None = None,
+                   latest: DataFrame | None = None) -> DataFrame:
     """Athlete-by-round panel from the newest accepted history payload of each athlete-season.
 
-    One row per listed round (first listing of a repeated round) with weighted
-    counters ``scout_<code>``, plus, for open seasons, a forecast row at the
+    ``latest`` may hold the newest documents already selected (for example a
+    checkpoint shared by several steps). One row per listed round (first listing
+    of a repeated round) with weighted counters ``scout_<code>``, plus, for open seasons, a forecast row at the
     current round carrying the market price, mpv and status. ``points_prev``
     is the previous row's points; ``price`` and ``mpv`` are the next row's
     opening values. Coaches are left out.
@@ -306,9 +317,10 @@ def entity_history(landing: Landing, codes: list[str] | None = None, dimension:
         *KEY, F.col("role").alias("_role"), F.col("status").alias("_dim_status")
     )
     seasons = landing.league_seasons.select("league_id", "season", "rule_set_id", "current_period")
-    latest = P.latest_history_docs(landing.history_payloads)
+    if latest is None:
+        latest = P.latest_history_docs(landing.history_payloads)
     docs = (
-        latest.join(dim, KEY, "left")
+        latest.select(*KEY, "doc").join(dim, KEY, "left")
         .where(~F.col("_role").eqNullSafe(F.lit(COACH)))
         .join(seasons, ["league_id", "season"], "left")
     )

@@ -55,7 +55,7 @@ def entity_history_job(spark: SparkSession, folder: str) -> DataFrame:
     job, store = Job.from_folder(spark, folder), _store(spark, folder)
     store.replace("rejects/history_payloads", P.history_rejects(job.landing.history_payloads))
     dimension = store.replace("entity_dimension", job.dimension)
-    return store.replace("entity_history", I.entity_history(job.landing, job.codes, dimension))
+    return store.replace("entity_history", I.entity_history(job.landing, job.codes, dimension, job.latest_histories))
 
 
 def forecast_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +90,7 @@ def run_pipeline(spark: SparkSession, landing: Landing, store: Store) -> DataFra
     dimension = store.replace("entity_dimension", job.dimension)
     schedule = store.replace("team_schedule", job.schedule)
     job.__dict__["dimension"], job.__dict__["schedule"] = dimension, schedule
-    history = store.replace("entity_history", I.entity_history(landing, job.codes, dimension))
+    history = store.replace("entity_history", I.entity_history(landing, job.codes, dimension, job.latest_histories))
     job.__dict__["history"] = history
     features = store.replace("feature_table", job.features)
     job.__dict__["features"] = features

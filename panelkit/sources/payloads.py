@@ -173,9 +173,23 @@ def latest_accepted(parsed: DataFrame, key: list[str], carry: list[str]) -> Data
     return picked.select(*key, *[F.col("_latest")[c].alias(c) for c in carry])
 
 
-def latest_history_docs(history_payloads: DataFrame) -> DataFrame:
-    """Parsed document of the newest accepted history fetch per athlete-season."""
-    return latest_accepted(parse_histories(history_payloads), HISTORY_KEY, ["fetched_at", "doc"])
+def latest_history_docs(history_payloads: DataFrame, with_codes: bool = False) -> DataFrame:
+    """Parsed document of the newest accepted history fetch per athlete-season.
+
+    ``with_codes`` adds ``codes_seen``: the counter codes of every accepted fetch of
+    the key (older ones included), gathered in the same aggregation, so discovering
+    the code vocabulary needs no second pass over the payloads.
+    """
+    parsed = parse_histories(history_payloads)
+    if not with_codes:
+        return latest_accepted(parsed, HISTORY_KEY, ["fetched_at", "doc"])
+    codes = F.array_distinct(F.flatten(F.transform(
+        F.col("doc.rodadas"), lambda e: F.coalesce(F.map_keys(e["scouts"]), F.array().cast("array<string>")))))
+    picked = parsed.where(F.col("reason").isNull()).groupBy(*HISTORY_KEY).agg(
+        F.max_by(F.struct("fetched_at", "doc"), F.col("fetched_at")).alias("_latest"),
+        F.array_distinct(F.flatten(F.collect_set(codes))).alias("codes_seen"),
+    )
+    return picked.select(*HISTORY_KEY, "_latest.fetched_at", "_latest.doc", "codes_seen")
 
 
 def latest_match_docs(match_payloads: DataFrame) -> DataFrame:
