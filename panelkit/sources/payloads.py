@@ -95,6 +95,14 @@ def parse_matches(payloads: DataFrame) -> DataFrame:
     )
 
 
+def last_value_wins(m: Column) -> Column:
+    """A map whose repeated keys keep only their last value, as JSON readers treat repeated names."""
+    entries = F.map_entries(m)
+    kept = F.filter(entries, lambda x, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)),
+                                                    lambda y: y["key"] == x["key"]))
+    return F.when(m.isNull(), m).otherwise(F.map_from_entries(kept))
+
+
 def parse_histories(payloads: DataFrame) -> DataFrame:
     doc = F.col("doc")
     shape_ok = (
@@ -103,7 +111,9 @@ def parse_histories(payloads: DataFrame) -> DataFrame:
         & doc["rodadas"].isNotNull()
         & ~F.exists(doc["rodadas"], lambda e: e.isNull() | e["rodada"].isNull())
     )
-    return _with_doc(payloads, HISTORY_SCHEMA).withColumn(
+    normalized = doc.withField(
+        "rodadas", F.transform(doc["rodadas"], lambda e: e.withField("scouts", last_value_wins(e["scouts"]))))
+    return _with_doc(payloads, HISTORY_SCHEMA).withColumn("doc", normalized).withColumn(
         "reason", _reason(F.col("http_status"), F.col("body"), shape_ok)
     )
 

@@ -96,3 +96,14 @@ def test_history_without_integer_round_is_rejected(spark):
     L = landing(spark, histories=[(8, 200, {"preco": 1.0, "mpv": 1, "rodadas": [{"rodada": "1"}]}),
                                   (9, 200, None)])
     assert rows(P.history_rejects(L.history_payloads), "entity_id", "reason") == [(8, "malformed"), (9, "null_body")]
+
+
+def test_repeated_code_in_one_counter_map_counts_once_with_last_value(spark):
+    # made-up payload whose counter object names FC twice
+    body = ('{"preco": 1.0, "mpv": 1, "rodadas": [{"rodada": 1, "entrou_em_campo": true, "mpv": 1,'
+            ' "scouts": {"FC": 1, "G": 1, "FC": 2}, "preco": {"open": 1.0}, "pontos": {"num": 1.0}}]}')
+    L = landing(spark, histories=[(4, 200, body)])
+    codes = {r.code: (r.n_rounds, r.total) for r in I.counter_codes(L).collect()}
+    assert codes["FC"] == (1, 2.0) and codes["G"] == (1, 1.0)
+    h = I.entity_history(L, codes=["G", "FC"]).where("period = 1").collect()[0]
+    assert abs(h.scout_FC - 2 * -0.3) < 1e-12
