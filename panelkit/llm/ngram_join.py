@@ -120,6 +120,22 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, o
     return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "u long, v long")
 
 
+def _alike(meetings: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that meet at enough prefix tokens, from a row per meeting (set_key, n, k1, n1).
+
+    Sets of n and m tokens that are similar enough have at least ``common`` tokens in common,
+    so one of the two prefixes can lack only n - common (or m - common) of its tokens in the other.
+    """
+    common = F.ceil(F.lit(percent) * (F.col("n") + F.col("n1")) / (100 + percent))
+    spare = lambda n: common - F.ceil(F.lit(percent) * F.col(n) / 100) + 1
+    return (
+        meetings.where(F.col("n") * 100 >= F.col("n1") * percent).where(F.col("n1") * 100 >= F.col("n") * percent)
+        .groupBy(F.least("set_key", "k1").alias("a"), F.greatest("set_key", "k1").alias("b"))
+        .agg(F.count(F.lit(1)).alias("met"), F.first(F.least(spare("n"), spare("n1"))).alias("needed"))
+        .where("met >= needed").select("a", "b")
+    )
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group texts linked by word n-gram sets with a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -131,9 +147,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     and an empty table gives an empty result.
 
     Equal sets are one class from the start. Classes that meet at a prefix shingle are
-    first linked along a chain and to the first of the chain; a second search covers every
-    remaining pair of classes that are not connected yet, so copies of one text cost links
-    in proportion to their number and no link between groups is lost. Sets and shingles are
+    first compared with the most usual text there; a second search covers every remaining
+    pair of classes that are not connected yet, so copies of one text cost links in
+    proportion to their number and no link between groups is lost. Sets and shingles are
     compared by 64-bit hashes.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -141,39 +157,32 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     sets = stored(_sets(docs, size, orders), "sets")
     classes = sets.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
 
-    by_size = Window.partitionBy("token").orderBy("n", "set_key")
-    here = F.struct("n", "set_key")
+    by_token = Window.partitionBy("token").orderBy("set_key")
     shared = stored(
         sets.where("prefix is not null")
         .select(F.explode("prefix").alias("token"), F.col("n_shingles").alias("n"), "set_key")
-        .select("*", F.first(here).over(by_size).alias("head"), F.lag(here).over(by_size).alias("last"), F.lead("n").over(by_size).alias("next"))
-        .where("(last is null and next is not null) or last.set_key <> set_key").drop("next"),
+        .select("*", F.lag("set_key").over(by_token).alias("last"), F.lead("set_key").over(by_token).alias("next"))
+        .where("(last is null and next is not null) or last <> set_key").drop("last", "next"),
         "shared",
     )
-    near = lambda small, large: F.col(small) * 100 >= F.col(large) * percent
-    pair = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-    chained = stored(
-        shared.select("n", "set_key", F.explode(F.array("head", "last")).alias("other"))
-        .where(near("other.n", "n") & (F.col("other.set_key") != F.col("set_key")))
-        .select(*pair("other.set_key", "set_key")).distinct(),
-        "pairs",
-    )
-    links = stored(_similar(chained, classes, docs, size, orders), "links")
+    # The text that shares most of its prefix is the likely origin of copies: link those that meet it to it.
+    usual = shared.groupBy("set_key").agg((F.count(F.lit(1)) / F.max("n")).alias("usual"))
+    known = shared.join(usual, "set_key")
+    heads = known.groupBy("token").agg(F.max(F.struct("usual", "set_key", "n")).alias("head"))
+    headed = known.join(heads, "token").select("set_key", "n", F.col("head.set_key").alias("k1"), F.col("head.n").alias("n1"))
+    direct = stored(_alike(headed.where("set_key <> k1"), percent), "pairs")
+    links = stored(_similar(direct, classes, docs, size, orders), "links")
 
     grouped = components(links)
-    labelled = shared.select("token", "n", "set_key").join(grouped.withColumnRenamed("node", "set_key"), "set_key", "left").select(
+    labelled = shared.join(grouped.withColumnRenamed("node", "set_key"), "set_key", "left").select(
         "token", "n", "set_key", F.coalesce("label", "set_key").alias("label")
     )
-    main = labelled.groupBy("token", "label").count().groupBy("token").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count(F.lit(1)).alias("labels"))
+    main = labelled.groupBy("token", "label").count().groupBy("token").agg(
+        F.max_by("label", F.struct("count", "label")).alias("main"), F.count(F.lit(1)).alias("labels")
+    )
     mixed = stored(labelled.join(main.where("labels > 1").drop("labels"), "token"), "mixed")
     apart = mixed.where("label <> main").select("token", F.col("n").alias("n1"), F.col("set_key").alias("k1"), F.col("label").alias("label1"))
-    rest = (
-        mixed.join(apart, "token")
-        .where("label <> label1 and (label = main or set_key < k1)")
-        .where(near("n", "n1") & near("n1", "n"))
-        .select(*pair("set_key", "k1")).distinct()
-        .join(chained, ["a", "b"], "left_anti")
-    )
+    rest = _alike(mixed.join(apart, "token").where("label <> label1 and (label = main or set_key < k1)"), percent).join(direct, ["a", "b"], "left_anti")
     more = stored(_similar(stored(rest, "pairs"), classes, docs, size, orders), "links")
     joined = components(grouped.select(F.col("node").alias("u"), F.col("label").alias("v")).union(more))
 
