@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm import words as W
@@ -120,19 +120,18 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, o
     return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "u long, v long")
 
 
-def _alike(meetings: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets that meet at enough prefix tokens, from a row per meeting (set_key, n, k1, n1).
+def _enough(meetings: DataFrame, keys: list[Column], percent: int) -> DataFrame:
+    """Keep the ``keys`` of sets that meet at enough prefix tokens, from a row per meeting with set sizes n and n1.
 
-    Sets of n and m tokens that are similar enough have at least ``common`` tokens in common,
-    so one of the two prefixes can lack only n - common (or m - common) of its tokens in the other.
+    Sets of n and n1 tokens that are similar enough have at least ``common`` tokens in common,
+    so one of the two prefixes can lack only n - common (or n1 - common) of its tokens in the other.
     """
     common = F.ceil(F.lit(percent) * (F.col("n") + F.col("n1")) / (100 + percent))
     spare = lambda n: common - F.ceil(F.lit(percent) * F.col(n) / 100) + 1
     return (
         meetings.where(F.col("n") * 100 >= F.col("n1") * percent).where(F.col("n1") * 100 >= F.col("n") * percent)
-        .groupBy(F.least("set_key", "k1").alias("a"), F.greatest("set_key", "k1").alias("b"))
-        .agg(F.count(F.lit(1)).alias("met"), F.first(F.least(spare("n"), spare("n1"))).alias("needed"))
-        .where("met >= needed").select("a", "b")
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("met"), F.first(F.least(spare("n"), spare("n1"))).alias("needed"))
+        .where("met >= needed").drop("met", "needed")
     )
 
 
@@ -170,7 +169,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     known = shared.join(usual, "set_key")
     heads = known.groupBy("token").agg(F.max(F.struct("usual", "set_key", "n")).alias("head"))
     headed = known.join(heads, "token").select("set_key", "n", F.col("head.set_key").alias("k1"), F.col("head.n").alias("n1"))
-    direct = stored(_alike(headed.where("set_key <> k1"), percent), "pairs")
+    pair = [F.least("set_key", "k1").alias("a"), F.greatest("set_key", "k1").alias("b")]
+    direct = stored(_enough(headed.where("set_key <> k1"), pair, percent), "pairs")
     links = stored(_similar(direct, classes, docs, size, orders), "links")
 
     grouped = components(links)
@@ -182,7 +182,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     )
     mixed = stored(labelled.join(main.where("labels > 1").drop("labels"), "token"), "mixed")
     apart = mixed.where("label <> main").select("token", F.col("n").alias("n1"), F.col("set_key").alias("k1"), F.col("label").alias("label1"))
-    rest = _alike(mixed.join(apart, "token").where("label <> label1 and (label = main or set_key < k1)"), percent).join(direct, ["a", "b"], "left_anti")
+    # Leave out sizes of which no set can meet a text often enough, before pairs are made.
+    sizes = mixed.select("token", "n").distinct()
+    everywhere = mixed.select("token", F.col("n").alias("n1"), F.col("set_key").alias("k1")).join(apart.select("k1").distinct(), "k1", "left_semi")
+    possible = _enough(everywhere.join(sizes, "token"), [F.col("k1"), F.col("n")], percent)
+    meetings = mixed.join(apart.join(possible, "k1"), ["token", "n"]).where("label <> label1 and (label = main or set_key < k1)")
+    rest = _enough(meetings, pair, percent).join(direct, ["a", "b"], "left_anti")
     more = stored(_similar(stored(rest, "pairs"), classes, docs, size, orders), "links")
     joined = components(grouped.select(F.col("node").alias("u"), F.col("label").alias("v")).union(more))
 

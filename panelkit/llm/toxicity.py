@@ -131,7 +131,7 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 2500, longest: int = 40_000) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 1800, longest: int = 40_000) -> ToxicityModel:
     """Fit the model on up to ``most`` toxic and ``most`` other labelled texts.
 
     Only texts of up to ``longest`` characters are learnt from, so the sample has a bounded
