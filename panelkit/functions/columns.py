@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 # The placeholder the feed writes for "no price-rise threshold yet".
 MPV_PLACEHOLDER = "-"
 
+# A cast alone would also take words such as NaN and numbers with a type suffix such as 5d.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def clean_number(text: Column) -> Column:
     """Text of a JSON scalar to a double: the placeholder '-' is 0.0, numeric text is
     its number, anything else (for example '3,5') is null."""
     trimmed = F.trim(text)
-    return F.when(trimmed == F.lit(MPV_PLACEHOLDER), F.lit(0.0)).otherwise(trimmed.try_cast("double"))
+    return F.when(trimmed == F.lit(MPV_PLACEHOLDER), F.lit(0.0)).otherwise(to_double(text))
 
 
 def to_double(text: Column) -> Column:
     """Text of a JSON scalar to a double, null when it is not a number."""
-    return F.trim(text).try_cast("double")
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(NUMBER), trimmed.try_cast("double"))
 
 
 def played_flag(text: Column) -> Column:

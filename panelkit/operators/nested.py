@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions.columns import to_double
+
 
 def map_to_rows(df: DataFrame, keep: list[str], map_col: str, fields: dict[str, str]) -> DataFrame:
     """Id-keyed object to rows: one row per map value; the id comes from the value, not the key."""
@@ -31,12 +33,13 @@ def lookup_by_id(values: Column, id_value: Column, field: str) -> Column:
 
 
 def has_id(values: Column, id_value: Column) -> Column:
-    return F.exists(values, lambda v: v["id"] == id_value)
+    """Whether a map value has the id; false for a null id."""
+    return F.coalesce(F.exists(values, lambda v: v["id"] == id_value), F.lit(False))
 
 
 def counter_value(scouts: Column, code: str) -> Column:
     """Raw count of ``code`` in a counter map, as a double (null if absent or not a number)."""
-    return F.trim(F.try_element_at(scouts, F.lit(code))).try_cast("double")
+    return to_double(F.try_element_at(scouts, F.lit(code)))
 
 
 def discover_codes(scouts_maps: DataFrame, column: str = "scouts") -> list[str]:

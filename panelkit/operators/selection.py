@@ -50,11 +50,13 @@ def prune_candidates(candidates: DataFrame, requests: DataFrame, pool_cols: list
     limits = requests.groupBy(*pool_cols).agg(
         F.max("budget_cents").alias("_max_budget"), *[F.max(q).alias(f"_max_{q}") for q in QUOTA_COLS]
     )
+    # Athletes with a negative price make room for dearer ones.
+    lowest = candidates.groupBy(*pool_cols).agg(F.least(F.min("cost_cents"), F.lit(0)).alias("_lowest"))
+    places = sum((F.col(f"_max_{q}") for q in QUOTA_COLS), F.lit(0))
+    limits = limits.join(lowest, pool_cols).withColumn("_max_budget", F.col("_max_budget") - places * F.col("_lowest"))
     quota_of_role = F.create_map(*[x for r, q in zip(ROLES, QUOTA_COLS) for x in (F.lit(r), F.col(f"_max_{q}"))])
     joined = candidates.join(limits, pool_cols).withColumn("_q", F.try_element_at(quota_of_role, F.col("role")))
-    kept = joined.where(
-        (F.col("_q") > 0) & (F.col("cost_cents") >= 0) & (F.col("cost_cents") <= F.col("_max_budget"))
-    )
+    kept = joined.where((F.col("_q") > 0) & (F.col("cost_cents") <= F.col("_max_budget")))
     # A literal bound lets Spark cut each (pool, role, cost) group to its top rows map-side
     # (WindowGroupLimit) before the shuffle; the per-pool quota then applies exactly.
     bound = requests.agg(F.max(F.greatest(*[F.col(q) for q in QUOTA_COLS])).alias("q")).collect()[0]["q"] or 0
@@ -187,17 +189,24 @@ def _answer(total: np.ndarray, ids: np.ndarray, budget: int):
 
 
 def solve_pool(cands: pd.DataFrame, reqs: pd.DataFrame, pool_cols: list[str]) -> pd.DataFrame:
-    """Answer every request of one pool (step 2)."""
+    """Answer every request of one pool (step 2).
+
+    A quota above the number of candidates is infeasible and sizes no table. Costs are
+    counted from the role's lowest price where that is negative.
+    """
     out_cols = [*pool_cols, *QUOTA_COLS, "budget_cents", "feasible", "starters", "total_cost_cents",
                 "total_value_units"]
     if reqs.empty:
         return pd.DataFrame(columns=out_cols)
-    q_max = {r: int(reqs[q].max()) for r, q in zip(ROLES, QUOTA_COLS)}
+    there = cands["role"].value_counts()
+    possible = reqs[np.all([reqs[q] <= there.get(r, 0) for r, q in zip(ROLES, QUOTA_COLS)], axis=0)]
+    q_max = {r: int(possible[q].max()) if len(possible) else 0 for r, q in zip(ROLES, QUOTA_COLS)}
+    lowest = {r: min(0, int(cands.loc[cands["role"] == r, "cost_cents"].min())) if there.get(r, 0) else 0 for r in ROLES}
     max_need = 0
     tables_input = {}
     for r in ROLES:
         g = cands[cands["role"] == r]
-        cost = g["cost_cents"].to_numpy(dtype=np.int64)
+        cost = g["cost_cents"].to_numpy(dtype=np.int64) - lowest[r]
         value = g["value_units"].to_numpy(dtype=np.int64)
         ids = g["entity_id"].to_numpy(dtype=np.int64)
         if q_max[r] > 0 and len(g):
@@ -205,21 +214,24 @@ def solve_pool(cands: pd.DataFrame, reqs: pd.DataFrame, pool_cols: list[str]) ->
             cost, value, ids = cost[keep], value[keep], ids[keep]
             max_need += int(np.sort(cost)[::-1][: q_max[r]].sum())
         tables_input[r] = (cost, value, ids)
-    budget_cap = int(max(0, min(int(reqs["budget_cents"].max()), max_need)))
+    room = possible["budget_cents"] - sum(possible[q] * lowest[r] for r, q in zip(ROLES, QUOTA_COLS))
+    budget_cap = int(max(0, min(int(room.max()) if len(possible) else 0, max_need)))
     tables = {r: _role_tables(*tables_input[r], q_max[r], budget_cap) for r in ROLES if q_max[r] > 0}
     rows = []
     for quotas, group in reqs.groupby(QUOTA_COLS, sort=False):
         quotas = [int(x) for x in quotas]
-        combined = _combine(tables, quotas, budget_cap)
+        shift = sum(q * lowest[r] for r, q in zip(ROLES, quotas))
+        fits = all(q <= there.get(r, 0) for r, q in zip(ROLES, quotas))
+        combined = _combine(tables, quotas, budget_cap) if fits else None
         for _, req in group.iterrows():
-            res = None if combined is None else _answer(combined[0], combined[1], int(req["budget_cents"]))
+            res = None if combined is None else _answer(combined[0], combined[1], int(req["budget_cents"]) - shift)
             row = {c: req[c] for c in pool_cols}
             row.update({q: v for q, v in zip(QUOTA_COLS, quotas)})
             row["budget_cents"] = int(req["budget_cents"])
             if res is None:
                 row.update({"feasible": False, "starters": [], "total_cost_cents": None, "total_value_units": None})
             else:
-                row.update({"feasible": True, "starters": res[2], "total_cost_cents": res[0],
+                row.update({"feasible": True, "starters": res[2], "total_cost_cents": res[0] + shift,
                             "total_value_units": res[1]})
             rows.append(row)
     return pd.DataFrame(rows, columns=out_cols)

@@ -247,11 +247,10 @@ def weight_counters(landing: Landing) -> DataFrame:
     """Long form: every non-zero count times the weight of the league's rule set."""
     entries = _latest_round_entries(landing.history_payloads)
     counts = entries.select(*KEY, F.col("rodada").alias("period"), F.explode("scouts").alias("code", "_raw")).select(
-        *KEY, "period", "code", F.trim(F.col("_raw")).try_cast("double").alias("count")
+        *KEY, "period", "code", to_double(F.col("_raw")).alias("count")
     ).where(F.col("count").isNotNull() & (F.col("count") != 0))
     seasons = landing.league_seasons.select("league_id", "season", "rule_set_id")
-    # scoring_rules is configuration of fixed size: broadcasting it is safe at any scale.
-    rules = F.broadcast(landing.scoring_rules.select("rule_set_id", "code", "weight"))
+    rules = landing.scoring_rules.select("rule_set_id", "code", "weight")
     joined = counts.join(seasons, ["league_id", "season"], "left").join(rules, ["rule_set_id", "code"], "left")
     return joined.select(
         F.col("league_id").cast("bigint"), F.col("season").cast("int"), F.col("entity_id").cast("bigint"),
@@ -265,8 +264,8 @@ def counter_codes(landing: Landing) -> DataFrame:
     latest = P.latest_history_docs(landing.history_payloads)
     counts = latest.select(F.explode("doc.rodadas").alias("e")).select(F.explode("e.scouts").alias("code", "_raw"))
     per_code = counts.groupBy("code").agg(
-        F.count(F.trim(F.col("_raw")).try_cast("double")).alias("n_rounds"),
-        F.sum(F.trim(F.col("_raw")).try_cast("double")).alias("total"),
+        F.count(to_double(F.col("_raw"))).alias("n_rounds"),
+        F.sum(to_double(F.col("_raw"))).alias("total"),
     )
     weighted = landing.scoring_rules.groupBy("code").agg(F.count_distinct("rule_set_id").alias("weighted_sets"))
     return per_code.join(weighted, "code", "left").select(

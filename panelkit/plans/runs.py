@@ -8,7 +8,7 @@ later steps read the written tables back, which also cuts the lineage.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,10 +128,9 @@ def write_panel_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_panel_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Read version as_of = current round of each open league-season from the stored panel."""
+    """Write the current version of the panel and read it back for each open league-season."""
     landing, store = load_landing(spark, folder), _store(spark, folder)
-    if not store.complete("panel_snapshots"):
-        write_panel_snapshot(spark, folder)
+    write_panel_snapshot(spark, folder)
     wanted = FC.open_seasons(landing.league_seasons).withColumnRenamed("current_period", "as_of")
     table = store.read("panel_snapshots")
     return table.join(wanted, ["league_id", "season", "as_of"], "left_semi").drop("as_of")
@@ -187,20 +186,15 @@ def history_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- restartable ingest
 
-def _fingerprint(landing: Landing) -> str:
-    files = sorted(f for df in (landing.market_pages, landing.match_payloads, landing.history_payloads,
-                                landing.league_seasons, landing.scoring_rules) for f in df.inputFiles())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
-
-
-def restartable_ingest(spark: SparkSession, landing: Landing, store: Store, stop_after: int | None = None) -> DataFrame:
+def restartable_ingest(spark: SparkSession, landing: Landing, store: Store, run_id: str,
+                       stop_after: int | None = None) -> DataFrame:
     """Ingest run whose steps are skipped on restart once their table is complete.
 
-    Steps write whole tables atomically under a folder named by the inputs'
-    fingerprint; a stop between steps leaves finished tables in place and no
-    partial one, so running again with the same inputs completes the rest.
+    Steps write whole tables atomically under a folder of the run; a stop
+    between steps leaves finished tables in place and no partial one, so calling
+    again with the same ``run_id`` completes the rest. New data take a new id.
     """
-    run = f"ingest-{_fingerprint(landing)}"
+    run = f"ingest-{run_id}"
     job = Job(spark, landing)
     steps = [
         ("rejects", lambda: P.payload_rejects(landing.market_pages, landing.match_payloads, landing.history_payloads)),
@@ -221,12 +215,12 @@ def restartable_ingest(spark: SparkSession, landing: Landing, store: Store, stop
 
 def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ingest, stop it after two table writes, start it again; return the final panel."""
-    landing, store = load_landing(spark, folder), _store(spark, folder, "restart")
+    landing, store, run_id = load_landing(spark, folder), _store(spark, folder, "restart"), uuid.uuid4().hex
     try:
-        restartable_ingest(spark, landing, store, stop_after=2)
+        restartable_ingest(spark, landing, store, run_id, stop_after=2)
     except StopRequested:
         pass
-    return restartable_ingest(spark, landing, store)
+    return restartable_ingest(spark, landing, store, run_id)
 
 
 # ---------------------------------------------------------------- current-payload tables
@@ -239,15 +233,15 @@ def payload_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_history_payloads_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the newest accepted history payload per athlete-season into the current-payload
-    table (a stored row is replaced only by a later fetch) and return the table."""
+    """Write the newest accepted history payload per athlete-season, with the number of its
+    landed fetches, as the current-payload table and return it."""
     landing, store = load_landing(spark, folder), _store(spark, folder)
     latest = P.latest_history_payloads(landing.history_payloads)
-    return store.upsert("current_history_payloads", latest, KEY, newer="fetched_at")
+    return store.replace("current_history_payloads", latest)
 
 
 def latest_match_payloads_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the newest accepted fixtures payload per round into the current-payload table."""
+    """Write the newest accepted fixtures payload per round as the current-payload table and return it."""
     landing, store = load_landing(spark, folder), _store(spark, folder)
     latest = P.latest_match_payloads(landing.match_payloads)
-    return store.upsert("current_match_payloads", latest, P.MATCH_KEY, newer="fetched_at")
+    return store.replace("current_match_payloads", latest)

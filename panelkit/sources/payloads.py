@@ -37,11 +37,12 @@ MATCH_SCHEMA = (
 
 # One athlete's season history. Only ``rodada`` must be an integer; flags, mpv,
 # prices, points and counts are read as text and converted with try_cast so a
-# value of an unexpected JSON type never rejects the document.
+# value of an unexpected JSON type never rejects the document. Nested objects are
+# read as text too and parsed on their own; one of another shape counts as missing.
 HISTORY_SCHEMA = (
     "preco STRING, mpv STRING, "
     "rodadas ARRAY<STRUCT<rodada: INT, status_pre: STRING, entrou_em_campo: STRING, mpv: STRING, "
-    "scouts: MAP<STRING, STRING>, preco: STRUCT<open: STRING>, pontos: STRUCT<num: STRING>>>, "
+    "scouts: STRING, preco: STRING, pontos: STRING>>, "
     f"{CORRUPT} STRING"
 )
 
@@ -62,6 +63,11 @@ def _with_doc(df: DataFrame, schema: str) -> DataFrame:
     return df.select("*", F.explode(F.array(F.from_json(F.col("body"), schema, JSON_OPTIONS))).alias("doc"))
 
 
+def _one_object(body: Column) -> Column:
+    """Whether a body holds one JSON value and nothing after it, which the parser alone does not check."""
+    return F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+
+
 def _reason(http_status: Column | None, body: Column, shape_ok: Column) -> Column:
     """'http_error', 'null_body', 'malformed' or null for an accepted row."""
     reason = F.when(body.isNull(), F.lit("null_body")).when(~F.coalesce(shape_ok, F.lit(False)), F.lit("malformed"))
@@ -80,7 +86,8 @@ def parse_market(pages: DataFrame) -> DataFrame:
         & doc["posicoes"].isNotNull()
         & doc["status"].isNotNull()
         & doc["atletas"].isNotNull()
-        & ~F.exists(doc["atletas"], lambda a: a.isNull())
+        & ~F.exists(doc["atletas"], lambda a: a.isNull() | a["atleta_id"].isNull())
+        & _one_object(F.col("body"))
     )
     return _with_doc(pages, MARKET_SCHEMA).withColumn(
         "reason", _reason(F.col("http_status"), F.col("body"), shape_ok)
@@ -89,7 +96,7 @@ def parse_market(pages: DataFrame) -> DataFrame:
 
 def parse_matches(payloads: DataFrame) -> DataFrame:
     doc = F.col("doc")
-    shape_ok = doc.isNotNull() & doc[CORRUPT].isNull() & doc["partidas"].isNotNull()
+    shape_ok = doc.isNotNull() & doc[CORRUPT].isNull() & doc["partidas"].isNotNull() & _one_object(F.col("body"))
     return _with_doc(payloads, MATCH_SCHEMA).withColumn(
         "reason", _reason(None, F.col("body"), shape_ok)
     )
@@ -110,9 +117,13 @@ def parse_histories(payloads: DataFrame) -> DataFrame:
         & doc[CORRUPT].isNull()
         & doc["rodadas"].isNotNull()
         & ~F.exists(doc["rodadas"], lambda e: e.isNull() | e["rodada"].isNull())
+        & _one_object(F.col("body"))
     )
+    opened = F.transform(doc["rodadas"], lambda e: e.withField("scouts", F.from_json(e["scouts"], "MAP<STRING, STRING>"))
+                         .withField("preco", F.from_json(e["preco"], "open STRING"))
+                         .withField("pontos", F.from_json(e["pontos"], "num STRING")))
     normalized = doc.withField(
-        "rodadas", F.transform(doc["rodadas"], lambda e: e.withField("scouts", last_value_wins(e["scouts"]))))
+        "rodadas", F.transform(opened, lambda e: e.withField("scouts", last_value_wins(e["scouts"]))))
     return _with_doc(payloads, HISTORY_SCHEMA).withColumn("doc", normalized).withColumn(
         "reason", _reason(F.col("http_status"), F.col("body"), shape_ok)
     )
