@@ -58,19 +58,22 @@ class ToxicityModel:
         features, bounds = _features(texts)
         text = np.repeat(np.arange(len(labels)), np.diff(bounds))
         self.counts = np.zeros((2, features.shape[1], BUCKETS), np.float32)
-        self.totals = np.bincount(labels, minlength=2)
+        self.totals = np.bincount(labels, minlength=2).astype(np.float32)
         for c in range(features.shape[1]):
             pairs = np.unique(text * np.int64(BUCKETS) + features[:, c])
             np.add.at(self.counts, (labels[pairs // BUCKETS], c, pairs % BUCKETS), 1)
         self.evidence = self._odds(self.counts[1], self.counts[0], *self.totals[::-1])
         self.evidence[:, 0] = 0
         # A text that is learnt from must not be evidence for itself.
-        y = labels[text][:, None].astype(np.float32)
-        column = np.arange(features.shape[1])
-        own = self._odds(self.counts[1][column, features] - y, self.counts[0][column, features] - (1 - y), self.totals[1] - y, self.totals[0] - (1 - y))
-        own = np.where(features == 0, 0, own).astype(np.float32)
+        y = labels[text].astype(np.float32)
+        own = np.zeros(features.shape, np.float32)
+        for c in range(features.shape[1]):
+            f = features[:, c]
+            odds = self._odds(self.counts[1, c][f] - y, self.counts[0, c][f] - (1 - y), self.totals[1] - y, self.totals[0] - (1 - y))
+            own[:, c] = np.where(f == 0, 0, odds)
+        del features, text, y
         starts, lengths, place = _windows(bounds)
-        self.network = BidirectionalGru(features.shape[1], 8, seed)
+        self.network = BidirectionalGru(own.shape[1], 8, seed)
         self.base = float(self.totals[1] / max(1.0, self.totals[1] + clean_weight * self.totals[0]))
         self.weights = np.array([np.log((self.base + 1e-6) / (1 - self.base + 1e-6)), 0, 0])
         if len(starts) == 0 or not self.totals.all():
