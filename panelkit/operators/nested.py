@@ -14,11 +14,6 @@ def map_to_rows(df: DataFrame, keep: list[str], map_col: str, fields: dict[str,
     return exploded.select(*keep, *[F.col("_v")[src].alias(dst) for dst, src in fields.items()])
 
 
-def explode_records(df: DataFrame, keep: list[str], array_col: str, position: str = "position") -> DataFrame:
-    """Array of records to rows, keeping the 0-based array position."""
-    return df.select(*keep, F.posexplode(F.col(array_col)).alias(position, "_rec"))
-
-
 def first_listing(records: Column, field: str) -> Column:
     """Keep the first element for each value of ``field`` (later repeats are dropped)."""
     return F.filter(

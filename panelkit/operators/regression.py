@@ -4,13 +4,11 @@ A model is fitted per group (for example per league-season) and, optionally,
 per training window that grows round by round. The design matrix never leaves
 the executors:
 
-1. ``period_moments``: each task reduces its rows to null-aware moment vectors
-   per (group, period) in numpy (``mapInPandas``); the vectors are exploded to
-   long form and summed by a normal Spark aggregation, which combines map-side,
-   so a hot group is spread over all tasks.
-2. ``fit_models``: one ``applyInPandas`` call per group receives at most
-   (rounds x vector length) numbers, whatever the row count, adds up the
-   moments of the training rounds and solves the centred normal equations.
+1. ``moments``: training rows are brought together by group, and each task reduces
+   its rows to one null-aware moment vector per group (and period) in numpy.
+   A large group is split over several tasks.
+2. ``fit_models``: one ``applyInPandas`` call per group adds up these vectors and
+   solves the centred normal equations.
 
 Nulls in a feature are replaced by its training mean (0 if it has none), and
 features constant over the training rows are dropped, exactly as if the
@@ -72,7 +70,8 @@ def _moments(x: np.ndarray, y: np.ndarray, layout: Layout) -> np.ndarray:
         mx = np.where(present.any(axis=0), np.nanmax(np.where(present, x, -np.inf), axis=0), -np.inf)
     parts = [
         np.array([len(y)], dtype=np.float64), m.sum(axis=0), x0.sum(axis=0), mn, mx,
-        (x0.T @ x0).ravel(), (x0.T @ miss).ravel(), (miss.T @ miss).ravel(),
+        # Symmetric products keep their upper half only: zeros compress well on the way.
+        np.triu(x0.T @ x0).ravel(), (x0.T @ miss).ravel(), np.triu(miss.T @ miss).ravel(),
         x0.T @ y, miss.T @ y,
         np.array([y.sum(), (y * y).sum(), y.min() if len(y) else np.inf, y.max() if len(y) else -np.inf]),
     ]
@@ -81,52 +80,47 @@ def _moments(x: np.ndarray, y: np.ndarray, layout: Layout) -> np.ndarray:
     return out
 
 
-def period_moments(rows: DataFrame, group_cols: list[str], period_col: str, features: list[str], label: str) -> DataFrame:
-    """Long-form moments per (group, period): columns group_cols, period, idx, val.
+def _join(a: np.ndarray, b: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Moments of two sets of rows taken together."""
+    return np.where(kinds == 1, np.minimum(a, b), np.where(kinds == 2, np.maximum(a, b), a + b))
 
-    ``rows`` must already be the training rows (label not null).
+
+def moments(rows: DataFrame, group_cols: list[str], features: list[str], label: str,
+            period_col: str | None = None) -> DataFrame:
+    """Moment vectors per group (and period, if named): group_cols, _period, stats.
+
+    ``rows`` must already be the training rows (label not null). They are brought together by
+    group, where adaptive execution splits a large group over several tasks; each task sends
+    one vector per group and period it holds, and keeps one in memory at a time.
     """
     layout = Layout(len(features))
-    keys = [*group_cols, period_col]
     kinds = layout.kinds()
-    cols = [F.col(c).cast("double").alias(f"_f{i}") for i, c in enumerate(features)]
-    slim = rows.select(*keys, *cols, F.col(label).cast("double").alias("_y"))
-    key_fields = [slim.schema[k] for k in keys]
-    out_schema = T.StructType([*key_fields, T.StructField("stats", T.ArrayType(T.DoubleType()))])
-    fnames = [f"_f{i}" for i in range(len(features))]
+    keys = [*group_cols, "_period"]
+    period = F.col(period_col) if period_col else F.lit(0)
+    slim = rows.select(*group_cols, period.cast("int").alias("_period"),
+                       F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in features]).alias("x"),
+                       F.col(label).cast("double").alias("y"))
+    together = slim.hint("rebalance", *[F.col(c) for c in group_cols]).sortWithinPartitions(*keys)
+    schema = T.StructType([*[slim.schema[k] for k in keys], T.StructField("stats", T.ArrayType(T.DoubleType()))])
 
     def partial(batches):
-        acc: dict[tuple, np.ndarray] = {}
+        last, total = None, None
         for pdf in batches:
-            for k, g in pdf.groupby(keys, dropna=False, sort=False):
-                k = k if isinstance(k, tuple) else (k,)
-                x = g[fnames].to_numpy(dtype=np.float64, na_value=np.nan)
-                v = _moments(x, g["_y"].to_numpy(dtype=np.float64), layout)
-                if k in acc:
-                    prev = acc[k]
-                    acc[k] = np.where(kinds == 1, np.minimum(prev, v), np.where(kinds == 2, np.maximum(prev, v), prev + v))
-                else:
-                    acc[k] = v
-        if acc:
-            yield pd.DataFrame([{**dict(zip(keys, k)), "stats": v.tolist()} for k, v in acc.items()])
-
-    partials = slim.mapInPandas(partial, out_schema)
-    kind_col = _kind_expr(layout)
-    long = partials.select(*keys, F.posexplode("stats").alias("idx", "val")).withColumn("kind", kind_col)
-    return long.groupBy(*keys, "idx").agg(
-        F.when(F.first("kind") == 1, F.min("val")).when(F.first("kind") == 2, F.max("val"))
-        .otherwise(F.sum("val")).alias("val")
-    )
-
-
-def _kind_expr(layout: Layout) -> Column:
-    sl = layout.slices()
-    idx = F.col("idx")
-    expr = F.lit(0)
-    for name, kind in (("mn", 1), ("ymn", 1), ("mx", 2), ("ymx", 2)):
-        a, b = sl[name]
-        expr = F.when((idx >= a) & (idx < b), F.lit(kind)).otherwise(expr)
-    return expr
+            done = []
+            for key, g in pdf.groupby(keys, dropna=False, sort=False):
+                vector = _moments(np.stack(g["x"].to_numpy()), g["y"].to_numpy(dtype=np.float64), layout)
+                if key == last:
+                    total = _join(total, vector, kinds)
+                    continue
+                if last is not None:
+                    done.append((*last, total))
+                last, total = key, vector
+            if done:
+                yield pd.DataFrame(done, columns=[*keys, "stats"])
+        if last is not None:
+            yield pd.DataFrame([(*last, total)], columns=[*keys, "stats"])
+
+    return together.mapInPandas(partial, schema)
 
 
 MODEL_SCHEMA_FIELDS = [
@@ -156,6 +150,7 @@ def solve(v: np.ndarray, layout: Layout) -> dict:
                 "fmin": None, "fmax": None, "ymin": None, "ymax": None}
     cnt, s, mn, mx = get("cnt"), get("s"), get("mn"), get("mx")
     P, A, B = get("P").reshape(p, p), get("A").reshape(p, p), get("B").reshape(p, p)
+    P, B = P + np.triu(P, 1).T, B + np.triu(B, 1).T
     xy, ynull = get("xy"), get("ynull")
     sy = get("sy")[0]
     m = np.where(cnt > 0, s / np.where(cnt > 0, cnt, 1.0), 0.0)
@@ -181,58 +176,35 @@ def solve(v: np.ndarray, layout: Layout) -> dict:
             "ymin": float(get("ymn")[0]), "ymax": float(get("ymx")[0])}
 
 
-def fit_models(moments: DataFrame, group_cols: list[str], period_col: str, n_features: int,
-               targets: DataFrame | None = None, target_col: str = "target") -> DataFrame:
-    """Solve one model per group from long-form moments.
+def fit_models(moments: DataFrame, group_cols: list[str], n_features: int, target_col: str = "target",
+               targets: DataFrame | None = None) -> DataFrame:
+    """Solve one model per group from its moment vectors.
 
-    Without ``targets`` every period of the group is training data and one model
-    per group is returned. With ``targets`` (group_cols + target_col rows), one
-    model per target is fitted on periods strictly before the target.
+    Without ``targets`` all of the group's rows are training data and one model per group
+    is returned. With ``targets`` (group_cols + target_col rows), one model per target is
+    fitted on periods strictly before the target.
     """
     layout = Layout(n_features)
-    key_fields = [moments.schema[c] for c in group_cols]
+    kinds = layout.kinds()
     walk = targets is not None
     extra = [T.StructField(target_col, T.IntegerType())] if walk else []
-    out_schema = T.StructType([*key_fields, *extra, *MODEL_SCHEMA_FIELDS])
-    kinds = layout.kinds()
-
+    out_schema = T.StructType([*[moments.schema[c] for c in group_cols], *extra, *MODEL_SCHEMA_FIELDS])
+    nothing = np.where(kinds == 1, np.inf, np.where(kinds == 2, -np.inf, 0.0))
+    tagged = moments.withColumn("_target", F.lit(None).cast("int"))
     if walk:
-        tagged = moments.select(*group_cols, F.col(period_col).cast("int").alias("_period"), "idx", "val",
-                                F.lit(None).cast("int").alias("_target"))
-        tagged = tagged.unionByName(
-            targets.select(*group_cols, F.lit(None).cast("int").alias("_period"), F.lit(None).cast("int").alias("idx"),
-                           F.lit(None).cast("double").alias("val"), F.col(target_col).cast("int").alias("_target"))
-        )
-    else:
-        tagged = moments.select(*group_cols, F.col(period_col).cast("int").alias("_period"), "idx", "val",
-                                F.lit(None).cast("int").alias("_target"))
+        tagged = tagged.unionByName(targets.select(*group_cols, F.col(target_col).cast("int").alias("_target")),
+                                    allowMissingColumns=True)
 
     def per_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        stats = pdf[pdf["idx"].notna()]
-        periods = sorted(stats["_period"].unique().tolist())
-        by_period = {}
-        for per, g in stats.groupby("_period"):
-            vec = np.zeros(layout.length)
-            vec[kinds == 1] = np.inf
-            vec[kinds == 2] = -np.inf
-            vec[g["idx"].to_numpy(dtype=np.int64)] = g["val"].to_numpy(dtype=np.float64)
-            by_period[per] = vec
-        targets_here = sorted(pdf["_target"].dropna().astype(int).unique().tolist()) if walk else [None]
-        rows = []
-        for t in targets_here:
-            use = [p for p in periods if t is None or p < t]
-            total = np.zeros(layout.length)
-            total[kinds == 1] = np.inf
-            total[kinds == 2] = -np.inf
-            for p in use:
-                v = by_period[p]
-                total = np.where(kinds == 1, np.minimum(total, v), np.where(kinds == 2, np.maximum(total, v), total + v))
-            model = solve(total, layout)
-            row = dict(zip(group_cols, key))
-            if walk:
-                row[target_col] = t
-            row.update(model)
-            rows.append(row)
+        given = pdf[pdf["_target"].isna()].sort_values("_period", kind="stable")
+        vectors = list(zip(given["_period"], given["stats"]))
+        rows, total, used = [], nothing, 0
+        for target in sorted(pdf["_target"].dropna().astype(int).unique().tolist()) if walk else [None]:
+            while used < len(vectors) and (target is None or vectors[used][0] < target):
+                total = _join(total, np.asarray(vectors[used][1]), kinds)
+                used += 1
+            found = solve(total, layout)
+            rows.append({**dict(zip(group_cols, key)), **({target_col: target} if walk else {}), **found})
         return pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
 
     return tagged.groupBy(*group_cols).applyInPandas(per_group, out_schema)

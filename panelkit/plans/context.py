@@ -48,6 +48,12 @@ class Job:
     def schedule(self) -> DataFrame:
         return I.team_schedule(self.landing.match_payloads)
 
+    def to_date(self) -> "Job":
+        """The same job without fixtures of rounds that are yet to come."""
+        landing = self.landing
+        return Job(self.spark, landing.replace(
+            match_payloads=I.fixtures_to_date(landing.match_payloads, landing.league_seasons)))
+
     @cached_property
     def history(self) -> DataFrame:
         return materialize(I.entity_history(self.landing, self.codes, self.dimension, self.latest_histories))
@@ -56,6 +62,11 @@ class Job:
     def features(self) -> DataFrame:
         return materialize(FT.feature_table(self.landing, self.codes, self.history, self.dimension, self.schedule))
 
+    @cached_property
+    def all_features(self) -> DataFrame:
+        """Feature rows and the fixtures that no athlete row matched."""
+        return FT.with_unmatched_fixtures(self.features, self.schedule)
+
     @cached_property
     def points(self) -> DataFrame:
         return materialize(FC.forecast_points(self.features, self.landing.league_seasons))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.operators.selection import ROLES
 from panelkit.operators.windows import entity_window, trailing_mean
 from panelkit.plans import ingest
 from panelkit.sources.tables import Landing
@@ -79,6 +80,16 @@ def with_team_means(features: DataFrame) -> DataFrame:
                          ["league_id", "season", "period", "team_id"], "left")
 
 
+def with_previous_team_means(features: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Attach the means of the row's team in the round before; returns the names of the new columns.
+
+    The means of the same round are no input for a forecast: they contain its result.
+    """
+    means = team_round_means(features).drop("n_athletes").withColumn("period", F.col("period") + 1)
+    keys = ["league_id", "season", "period", "team_id"]
+    return features.join(means, keys, "left"), [c for c in means.columns if c not in keys]
+
+
 def form_going_in(history: DataFrame) -> DataFrame:
     """Forecast rows of the panel (played is null only there) with last points and trailing means."""
     scouts = scout_columns(history)
@@ -130,3 +141,22 @@ def with_model_features(rows: DataFrame) -> DataFrame:
         "is_home": F.col("is_home").cast("double"),
         **{f"role_{r}": F.col("role").eqNullSafe(F.lit(r)).cast("double") for r in ROLE_LEVELS},
     })
+
+
+def matchup_outlook(features: DataFrame, schedule: DataFrame, league_seasons: DataFrame) -> DataFrame:
+    """For every fixture of the current round and every field role, the mean points the opponent has
+    so far conceded to that role, against the league's mean (``edge``)."""
+    season = ["league_id", "season"]
+    current = league_seasons.where(F.col("current_period").isNotNull()).select(*season, "current_period")
+    past = features.join(current, season).where(
+        F.col("role").isin(*ROLES) & (F.col("played") == 1) & F.col("points").isNotNull()
+        & F.col("opponent_id").isNotNull() & (F.col("period") < F.col("current_period")))
+    conceded = past.groupBy(*season, "opponent_id", "role").agg(F.count("points").alias("n"), F.sum("points").alias("_sum"))
+    by_role = conceded.groupBy(*season, "role").agg((F.sum("_sum") / F.sum("n")).alias("role_mean"))
+    fixtures = schedule.join(current, season).where(F.col("period") == F.col("current_period")).select(
+        *season, "period", "team_id", "opponent_id", "is_home", F.explode(F.array(*[F.lit(r) for r in ROLES])).alias("role"))
+    rows = fixtures.join(conceded, [*season, "opponent_id", "role"], "left").join(by_role, [*season, "role"], "left")
+    mean = F.col("_sum") / F.col("n")
+    return rows.select(*season, "period", "team_id", "opponent_id", "is_home", "role",
+                       F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), mean.alias("points_conceded"), "role_mean",
+                       (mean - F.col("role_mean")).alias("edge"))

@@ -26,12 +26,15 @@ def training_rows(features: DataFrame, league_seasons: DataFrame) -> DataFrame:
     )
 
 
-def points_model(features: DataFrame, league_seasons: DataFrame) -> tuple[DataFrame, list[str]]:
-    """One least-squares points model per open league-season. Returns (models, feature names)."""
-    names = FT.model_features(features)
+def points_model(features: DataFrame, league_seasons: DataFrame,
+                 further: list[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """One least-squares points model per open league-season. Returns (models, feature names).
+
+    ``further`` names more columns to use as inputs.
+    """
+    names = [*FT.model_features(features), *(further or [])]
     train = FT.with_model_features(training_rows(features, league_seasons))
-    moments = R.period_moments(train, GROUP, "period", names, "points")
-    models = R.fit_models(moments, GROUP, "period", len(names))
+    models = R.fit_models(R.moments(train, GROUP, names, "points"), GROUP, len(names))
     return models, names
 
 
@@ -44,9 +47,9 @@ def with_points_prediction(rows: DataFrame, models: DataFrame, names: list[str],
     return scored.withColumn(out, pred).drop("_model_n", "intercept", "coef", "impute")
 
 
-def forecast_points(features: DataFrame, league_seasons: DataFrame) -> DataFrame:
+def forecast_points(features: DataFrame, league_seasons: DataFrame, further: list[str] | None = None) -> DataFrame:
     """Unrounded points forecast for every athlete row at the current round of open seasons."""
-    models, names = points_model(features, league_seasons)
+    models, names = points_model(features, league_seasons, further)
     current = features.join(open_seasons(league_seasons), GROUP).where(F.col("period") == F.col("current_period"))
     scored = with_points_prediction(current, models, names, out="points_forecast")
     return scored.select(*KEY, "points_forecast")
@@ -63,10 +66,6 @@ def fit_points_ols(features: DataFrame, league_seasons: DataFrame) -> DataFrame:
     return models.where(F.col("n") > 0).select(*GROUP, F.inline(terms)).where("kept").drop("kept")
 
 
-def model_rows_with_split(features: DataFrame, league_seasons: DataFrame) -> DataFrame:
-    return FT.model_rows(features, league_seasons)
-
-
 def scaler_stats(features: DataFrame, league_seasons: DataFrame) -> DataFrame:
     """Train min and max of every model column after mean imputation, per open league-season."""
     names = FT.model_features(features)
@@ -112,7 +111,10 @@ def scaled_design_matrix(features: DataFrame, league_seasons: DataFrame) -> Data
 
 
 def target_correlations(features: DataFrame, league_seasons: DataFrame) -> DataFrame:
-    """Pearson r of each feature with points per open league-season and split (train, eval)."""
+    """Pearson r of each feature with points per open league-season and split (train, eval).
+
+    A split without rows keeps its features, with n = 0 and no r.
+    """
     names = FT.model_features(features)
     rows = FT.with_model_features(FT.model_rows(features, league_seasons).where(F.col("split").isin("train", "eval")))
     y = F.col("points")
@@ -129,7 +131,11 @@ def target_correlations(features: DataFrame, league_seasons: DataFrame) -> DataF
 
     long = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"_n_{c}").cast("bigint").alias("n"),
                               r_of(c).alias("r")) for c in names])
-    return agg.select(*GROUP, "split", F.inline(long))
+    cells = F.array(*[F.struct(F.lit(s).alias("split"), F.lit(c).alias("feature")) for s in ("train", "eval") for c in names])
+    grid = open_seasons(league_seasons).select(*GROUP, F.inline(cells))
+    found = agg.select(*GROUP, "split", F.inline(long))
+    return grid.join(found, [*GROUP, "split", "feature"], "left").select(
+        *GROUP, "split", "feature", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "r")
 
 
 def points_predictions(features: DataFrame, league_seasons: DataFrame) -> DataFrame:
@@ -208,7 +214,10 @@ def holdout_metrics(features: DataFrame, league_seasons: DataFrame) -> DataFrame
 
 def forecast_snapshot(features: DataFrame, league_seasons: DataFrame, points: DataFrame | None = None,
                       prices: DataFrame | None = None) -> DataFrame:
-    """Feature rows of open seasons with points and price replaced by forecasts on current-round rows."""
+    """Feature rows of open seasons with points and price replaced by forecasts on current-round rows.
+
+    ``features`` may hold fixtures without an athlete; they are kept, without forecasts.
+    """
     if points is None:
         points = forecast_points(features, league_seasons)
     if prices is None:

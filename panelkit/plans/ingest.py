@@ -15,7 +15,7 @@ from panelkit.operators.nested import (
     map_to_rows,
 )
 from panelkit.sources import payloads as P
-from panelkit.sources.rules import collect_weights, order_codes, weighted_count
+from panelkit.sources.rules import order_codes, weight_maps, weighted_count
 from panelkit.sources.tables import Landing
 
 COACH = "Técnico"
@@ -53,9 +53,8 @@ def market_athletes(market_pages: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot_listings(market_pages: DataFrame) -> DataFrame:
-    """Athlete listings of the newest snapshot with their lookups resolved against the same page."""
-    pages = P.latest_market_pages(market_pages)
+def _resolved_listings(pages: DataFrame, keep: list[str]) -> DataFrame:
+    """Athlete listings of parsed pages with their lookups resolved against the same page."""
     doc = F.col("doc")
     teams, roles, statuses = F.map_values(doc["clubes"]), F.map_values(doc["posicoes"]), F.map_values(doc["status"])
     resolved = F.transform(
@@ -72,9 +71,15 @@ def _snapshot_listings(market_pages: DataFrame) -> DataFrame:
             has_id(statuses, a["status_id"]).alias("status_ok"),
         ),
     )
-    return pages.select("league_id", "season", "page", F.posexplode(resolved).alias("position", "a")).select(
-        "league_id", "season", "page", "position", "a.*"
-    )
+    return pages.select(*keep, F.posexplode(resolved).alias("position", "a")).select(*keep, "position", "a.*")
+
+
+def _snapshot_listings(market_pages: DataFrame) -> DataFrame:
+    """Resolved athlete listings of the newest snapshot of each league-season."""
+    return _resolved_listings(P.latest_market_pages(market_pages), ["league_id", "season", "page"])
+
+
+DIMENSION_FIELDS = ["name", "team_id", "team", "role", "status"]
 
 
 def entity_dimension(market_pages: DataFrame) -> DataFrame:
@@ -84,13 +89,36 @@ def entity_dimension(market_pages: DataFrame) -> DataFrame:
     dropped; an athlete on several pages is taken from the lowest page number.
     """
     listings = _snapshot_listings(market_pages).where(F.col("team_ok") & F.col("role_ok") & F.col("status_ok"))
-    fields = ["name", "team_id", "team", "role", "status"]
     best = listings.groupBy("league_id", "season", "entity_id").agg(
-        F.min_by(F.struct(*fields), F.struct("page", "position")).alias("_a")
+        F.min_by(F.struct(*DIMENSION_FIELDS), F.struct("page", "position")).alias("_a")
     )
     return best.select(
         F.col("league_id").cast("bigint"), F.col("season").cast("int"), F.col("entity_id").cast("bigint"),
-        *[F.col(f"_a.{f}").alias(f) for f in fields],
+        *[F.col(f"_a.{f}").alias(f) for f in DIMENSION_FIELDS],
+    )
+
+
+def entity_dimension_history(market_pages: DataFrame) -> DataFrame:
+    """Versions of every athlete's name, team, role and status over all market snapshots.
+
+    Neighbouring snapshots in which nothing changed form one version; snapshots without
+    the athlete neither end nor split one. ``valid_to`` is the start of the next version,
+    null for the newest.
+    """
+    pages = P.latest_accepted(P.parse_market(market_pages), P.PAGE_KEY, ["doc"])
+    listings = _resolved_listings(pages, P.PAGE_KEY).where(F.col("team_ok") & F.col("role_ok") & F.col("status_ok"))
+    states = listings.groupBy(*KEY, "snapshot_at").agg(
+        F.min_by(F.struct(*DIMENSION_FIELDS), F.struct("page", "position")).alias("state"))
+    in_time = Window.partitionBy(*KEY).orderBy("snapshot_at")
+    changed = ~F.col("state").eqNullSafe(F.lag("state").over(in_time))
+    numbered = states.withColumn("_changed", changed.cast("int")).withColumn("_version", F.sum("_changed").over(in_time))
+    versions = numbered.groupBy(*KEY, "_version").agg(
+        F.min("snapshot_at").alias("valid_from"), F.max("snapshot_at").alias("last_seen"),
+        F.min_by("state", "snapshot_at").alias("state"))
+    return versions.select(
+        F.col("league_id").cast("bigint"), F.col("season").cast("int"), F.col("entity_id").cast("bigint"), "valid_from",
+        F.lead("valid_from").over(Window.partitionBy(*KEY).orderBy("_version")).alias("valid_to"), "last_seen",
+        *[F.col("state")[f].alias(f) for f in DIMENSION_FIELDS],
     )
 
 
@@ -143,6 +171,14 @@ def team_schedule(match_payloads: DataFrame) -> DataFrame:
     )
 
 
+def fixtures_to_date(match_payloads: DataFrame, league_seasons: DataFrame) -> DataFrame:
+    """Landed fixture payloads of rounds up to the current one (all rounds of closed seasons)."""
+    seasons = league_seasons.select("league_id", "season", "current_period")
+    reached = match_payloads.join(seasons, ["league_id", "season"]).where(
+        F.col("current_period").isNull() | (F.col("period") <= F.col("current_period")))
+    return reached.select(*match_payloads.columns)
+
+
 def schedule_anomalies(match_payloads: DataFrame, market_pages: DataFrame) -> DataFrame:
     """Per round: teams listed in more than one match, known teams missing, and unknown ids."""
     latest = P.latest_match_docs(match_payloads)
@@ -259,6 +295,25 @@ def weight_counters(landing: Landing) -> DataFrame:
     )
 
 
+def points_reconciliation(history: DataFrame, league_seasons: DataFrame, scoring_rules: DataFrame) -> DataFrame:
+    """Played rounds whose points differ from the weighted events of the league's own rule set.
+
+    The panel's counters are weighted already, so the score is their sum over the codes
+    the rule set knows. All three numbers are rounded to hundredths.
+    """
+    rules = league_seasons.select("league_id", "season", "rule_set_id").join(weight_maps(scoring_rules), "rule_set_id", "left")
+    played = history.where((F.col("played") == 1) & F.col("points").isNotNull()).join(
+        rules.drop("rule_set_id"), ["league_id", "season"], "left")
+    scored = F.lit(0.0)
+    for c in history.columns:
+        if c.startswith("scout_"):
+            known = F.map_contains_key("weights", c.removeprefix("scout_"))
+            scored = scored + F.when(known, F.col(c)).otherwise(F.lit(0.0))
+    rows = played.select(*KEY, "period", F.round("points", 2).alias("points"), F.round(scored, 2).alias("scored"),
+                         F.round(F.col("points") - scored, 2).alias("difference"))
+    return rows.where(F.col("difference") != 0)
+
+
 def counter_codes(landing: Landing) -> DataFrame:
     """Every counter code of the newest payloads, how often it occurs and how many rule sets weight it."""
     latest = P.latest_history_docs(landing.history_payloads)
@@ -311,11 +366,11 @@ def entity_history(landing: Landing, codes: list[str] | None = None, dimension:
     """
     if codes is None:
         codes = counter_code_list(landing)
-    weights = collect_weights(landing.scoring_rules)
     dim = (dimension if dimension is not None else entity_dimension(landing.market_pages)).select(
         *KEY, F.col("role").alias("_role"), F.col("status").alias("_dim_status")
     )
-    seasons = landing.league_seasons.select("league_id", "season", "rule_set_id", "current_period")
+    seasons = landing.league_seasons.select("league_id", "season", "rule_set_id", "current_period").join(
+        weight_maps(landing.scoring_rules), "rule_set_id", "left")
     if latest is None:
         latest = P.latest_history_docs(landing.history_payloads)
     docs = (
@@ -347,19 +402,21 @@ def entity_history(landing: Landing, codes: list[str] | None = None, dimension:
         F.lit(True).alias("forecast"),
     )
     rows_array = F.when(F.col("current_period").isNull(), listed).otherwise(F.concat(listed, F.array(forecast_row)))
-    rows = docs.select(*KEY, "rule_set_id", F.inline(rows_array))
+    rows = docs.select(*KEY, "weights", F.inline(rows_array))
     w = Window.partitionBy(*KEY).orderBy("period")
     scout_cols = [
         F.when(F.col("forecast"), F.lit(None).cast("double"))
-        .otherwise(weighted_count(weights, c, counter_value(F.col("scouts"), c), F.col("rule_set_id")))
+        .otherwise(weighted_count(F.col("weights"), c, counter_value(F.col("scouts"), c)))
         .alias(f"scout_{c}")
         for c in codes
     ]
-    return rows.select(
+    # Widened before the window, so that its sort carries no maps.
+    wide = rows.select(*KEY, "period", "status", "played", "points", "price_prev", "mpv_prev", *scout_cols)
+    return wide.select(
         F.col("league_id").cast("bigint"), F.col("season").cast("int"), F.col("entity_id").cast("bigint"),
         F.col("period").cast("int"), "status", F.col("played").cast("int"), "points",
         F.lag("points").over(w).alias("points_prev"),
         "price_prev", F.lead("price_prev").over(w).alias("price"),
         "mpv_prev", F.lead("mpv_prev").over(w).alias("mpv"),
-        *scout_cols,
+        *[f"scout_{c}" for c in codes],
     )

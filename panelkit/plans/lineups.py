@@ -70,19 +70,21 @@ def formation_quotas_report(quotas: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pool(snapshot: DataFrame) -> DataFrame:
+# The columns that requested lineups maximise, by the name of the objective.
+REQUESTED = {"points": "points_forecast", "appreciation": "appreciation"}
+
+
+def candidate_pool(snapshot: DataFrame, objectives: dict[str, str] = REQUESTED) -> DataFrame:
     """Likely starters of current-round rows, one row per objective with a value.
 
     ``snapshot`` holds current-round rows with league_id, season, entity_id, period, status,
-    role, price_prev, points_forecast and appreciation. Costs and values are hundredths.
+    role, price_prev and the columns of the objectives. Costs and values are hundredths.
     """
     rows = snapshot.where((F.col("status") == F.lit(LIKELY)) & F.col("price_prev").isNotNull()
                           & F.col("role").isin(*S.ROLES))
-    both = F.array(
-        F.struct(F.lit("points").alias("objective"), F.col("points_forecast").alias("value")),
-        F.struct(F.lit("appreciation").alias("objective"), F.col("appreciation").alias("value")),
-    )
-    pool = rows.select("league_id", "season", "period", "entity_id", "role", "price_prev", F.inline(both))
+    values = F.array(*[F.struct(F.lit(name).alias("objective"), F.col(column).cast("double").alias("value"))
+                       for name, column in objectives.items()])
+    pool = rows.select("league_id", "season", "period", "entity_id", "role", "price_prev", F.inline(values))
     return pool.where(F.col("value").isNotNull()).select(
         *POOL, "entity_id", "role", "price_prev", "value",
         hundredths(F.col("price_prev")).alias("cost_cents"), hundredths(F.col("value")).alias("value_units"),
@@ -194,15 +196,29 @@ def lineup_report(lineups: DataFrame, quotas: DataFrame, pool: DataFrame, snapsh
         dim, ["league_id", "season", "entity_id"], "left")
     totals = rows.where(F.col("slot") == "starter").groupBy("scenario_id").agg(
         (F.sum(hundredths(F.col("price_prev"))) / 100.0).alias("lineup_total"))
-    report = rows.join(totals, "scenario_id", "left").select(
+    return rows.join(totals, "scenario_id", "left").select(
         "scenario_id", "slot", "role", "entity_id", "name", "team", F.col("price_prev").alias("price"),
         "points_forecast", "appreciation", "lineup_total")
-    return order_lineup(report)
 
 
-def order_lineup(report: DataFrame) -> DataFrame:
-    """Starters before reserves, then by role name, per scenario (a small, report-sized sort)."""
-    return report.orderBy("scenario_id", F.col("slot").desc(), "role", "entity_id")
+def lineups_by_objective(features: DataFrame, league_seasons: DataFrame) -> DataFrame:
+    """Best current-round lineup of every open league-season for each column known before the round.
+
+    Formation and budget are the league's defaults. Without a possible lineup, or with an
+    invalid formation, ``feasible`` is false and there are no starters or totals.
+    """
+    known = ["points_prev", "points_mean", "mpv_prev", "mpv_mean", "price_prev", "price_mean",
+             *[c for c in features.columns if c.startswith("scout_") and c.endswith("_mean")]]
+    seasons = league_seasons.where(F.col("current_period").isNotNull()).select(
+        "league_id", "season", F.col("current_period").alias("period"), hundredths(F.col("default_budget")).alias("budget_cents"),
+        *[c.alias(name) for name, c in quota_columns(F.col("default_formation")).items()])
+    requests = seasons.select("*", F.explode(F.array(*[F.lit(c) for c in known])).alias("objective"))
+    current = features.join(seasons.select("league_id", "season", "period"), ["league_id", "season", "period"], "left_semi")
+    answers = S.solve(candidate_pool(current, {c: c for c in known}), requests.where("formation_ok"), POOL)
+    found = _to_result(requests.join(answers, [*POOL, *S.QUOTA_COLS, "budget_cents"], "left"))
+    return found.select(
+        "league_id", "season", "objective", F.coalesce("feasible", F.lit(False)).alias("feasible"),
+        F.coalesce("starters", F.array().cast("array<bigint>")).alias("starters"), "total_cost", "total_value")
 
 
 def lineups_budget_sweep(quotas: DataFrame, pool: DataFrame) -> DataFrame:

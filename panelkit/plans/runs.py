@@ -61,7 +61,7 @@ def entity_history_job(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the forecast snapshot versioned by league, season and current round; return it."""
     job, store = Job.from_folder(spark, folder), _store(spark, folder)
-    snap = FC.forecast_snapshot(job.features, job.landing.league_seasons, job.points, job.prices)
+    snap = FC.forecast_snapshot(job.all_features, job.landing.league_seasons, job.points, job.prices)
     seasons = FC.open_seasons(job.landing.league_seasons).withColumnRenamed("current_period", "as_of")
     written = store.write_versions("forecast_snapshot", snap.join(seasons, FC.GROUP), ["league_id", "season", "as_of"])
     return written.join(seasons, [*FC.GROUP, "as_of"], "left_semi").drop("as_of")
@@ -99,7 +99,7 @@ def run_pipeline(spark: SparkSession, landing: Landing, store: Store) -> DataFra
     prices = store.replace("forecast_prices", job.prices)
     job.__dict__["prices"] = prices
     seasons = FC.open_seasons(landing.league_seasons).withColumnRenamed("current_period", "as_of")
-    snap = FC.forecast_snapshot(features, landing.league_seasons, points, prices).join(seasons, FC.GROUP)
+    snap = FC.forecast_snapshot(job.all_features, landing.league_seasons, points, prices).join(seasons, FC.GROUP)
     store.write_versions("forecast_snapshot", snap, ["league_id", "season", "as_of"])
     quotas = store.replace("scenario_quotas", job.quotas)
     job.__dict__["quotas"] = quotas
@@ -131,7 +131,9 @@ def read_panel_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Write the current version of the panel and read it back for each open league-season."""
     landing, store = load_landing(spark, folder), _store(spark, folder)
     write_panel_snapshot(spark, folder)
-    wanted = FC.open_seasons(landing.league_seasons).withColumnRenamed("current_period", "as_of")
+    # The comparison makes the join a dynamic partition filter: other versions are not read.
+    wanted = FC.open_seasons(landing.league_seasons).where(F.col("current_period") >= 1).withColumnRenamed(
+        "current_period", "as_of")
     table = store.read("panel_snapshots")
     return table.join(wanted, ["league_id", "season", "as_of"], "left_semi").drop("as_of")
 

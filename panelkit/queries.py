@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.plans import backtest as B
 from panelkit.plans import features as FT
 from panelkit.plans import forecast as FC
 from panelkit.plans import ingest as I
@@ -51,6 +52,10 @@ def entity_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder).dimension
 
 
+def entity_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    return I.entity_dimension_history(_job(spark, folder).landing.market_pages)
+
+
 def dimension_drops(spark: SparkSession, folder: str) -> DataFrame:
     return I.dimension_drops(_job(spark, folder).landing.market_pages)
 
@@ -85,6 +90,11 @@ def weight_counters(spark: SparkSession, folder: str) -> DataFrame:
     return I.weight_counters(_job(spark, folder).landing)
 
 
+def points_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    job = _job(spark, folder)
+    return I.points_reconciliation(job.history, job.landing.league_seasons, job.landing.scoring_rules)
+
+
 def counter_codes(spark: SparkSession, folder: str) -> DataFrame:
     return I.counter_codes(_job(spark, folder).landing)
 
@@ -107,6 +117,11 @@ def team_round_means(spark: SparkSession, folder: str) -> DataFrame:
     return FT.team_round_means(_job(spark, folder).features)
 
 
+def matchup_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    job = _job(spark, folder).to_date()
+    return FT.matchup_outlook(job.features, job.schedule, job.landing.league_seasons)
+
+
 def form_going_in(spark: SparkSession, folder: str) -> DataFrame:
     return FT.form_going_in(_job(spark, folder).history)
 
@@ -138,6 +153,13 @@ def forecast_points(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder).points
 
 
+def forecast_points_team_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Points forecast with the previous round's team means as further inputs."""
+    job = _job(spark, folder)
+    features, team_means = FT.with_previous_team_means(job.features)
+    return FC.forecast_points(features, job.landing.league_seasons, team_means)
+
+
 def forecast_prices(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder).prices
 
@@ -184,7 +206,7 @@ def fit_price_slope(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
-    return FC.forecast_snapshot(job.features, job.landing.league_seasons, job.points, job.prices)
+    return FC.forecast_snapshot(job.all_features, job.landing.league_seasons, job.points, job.prices)
 
 
 # ---------------------------------------------------------------- lineups
@@ -232,25 +254,32 @@ def lineups_all_formations(spark: SparkSession, folder: str) -> DataFrame:
     return LU.lineups_all_formations(job.quotas, job.pool)
 
 
+def lineups_by_objective(spark: SparkSession, folder: str) -> DataFrame:
+    job = _job(spark, folder)
+    return LU.lineups_by_objective(job.features, job.landing.league_seasons)
+
+
 # ---------------------------------------------------------------- backtests
 
 def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    from panelkit.plans import backtest as B
     return B.walk_forward_backtest(_job(spark, folder).features)
 
 
 def hindsight_lineups(spark: SparkSession, folder: str) -> DataFrame:
-    from panelkit.plans import backtest as B
     job = _job(spark, folder)
     return B.hindsight_lineups(job.history, job.dimension, job.landing.league_seasons)
 
 
 def lineup_regret(spark: SparkSession, folder: str) -> DataFrame:
-    from panelkit.plans import backtest as B
     job = _job(spark, folder)
     return B.lineup_regret(job.features, job.history, job.dimension, job.landing.league_seasons)
 
 
+def season_replay(spark: SparkSession, folder: str) -> DataFrame:
+    job = _job(spark, folder).to_date()
+    return B.season_replay(job.features, job.landing.league_seasons)
+
+
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Panel rows with trailing means, current team and role, fixture side and team means,
     plus the fixtures no athlete row matched (entity_id null)."""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -30,12 +29,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra
     return spark
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Settings the jobs rely on for correct results (UTC times, dynamic overwrite)."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
@@ -65,11 +58,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared folder for one run of a job."""
-    return os.path.join(shared_dir(spark), "panelkit", name, uuid.uuid4().hex)
-
-
 def materialize(df):
     """Cut the lineage of a DataFrame that several later steps reuse.
 

@@ -15,20 +15,13 @@ DEFAULT_CODE_ORDER = [
     "PS", "PP", "GC", "CV", "CA", "GS", "PC", "FC", "I", "PI",
 ]
 
-# Rule sets are configuration, not data: they are collected to the driver and
-# become literal CASE expressions. Anything larger than this is refused.
-MAX_RULE_ROWS = 100_000
 
-
-def collect_weights(scoring_rules: DataFrame) -> dict[str, dict[int, float]]:
-    """{code: {rule_set_id: weight}} from the scoring_rules table (size-checked)."""
-    rows = scoring_rules.select("rule_set_id", "code", "weight").limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError(f"scoring_rules has more than {MAX_RULE_ROWS} rows; use the joined long form instead")
-    weights: dict[str, dict[int, float]] = {}
-    for r in rows:
-        weights.setdefault(r["code"], {})[int(r["rule_set_id"])] = float(r["weight"])
-    return weights
+def weight_maps(scoring_rules: DataFrame) -> DataFrame:
+    """One row per rule set with its weights as a map from event code to weight."""
+    rules = scoring_rules.where(F.col("code").isNotNull()).groupBy("rule_set_id", "code").agg(
+        F.max("weight").alias("weight"))
+    entries = F.collect_list(F.struct("code", "weight"))
+    return rules.groupBy("rule_set_id").agg(F.map_from_entries(entries).alias("weights"))
 
 
 def order_codes(rule_codes: set[str] | list[str], payload_codes: set[str] | list[str]) -> list[str]:
@@ -40,15 +33,7 @@ def order_codes(rule_codes: set[str] | list[str], payload_codes: set[str] | list
     return known + extra_rules + extra_payload
 
 
-def weight_of(weights: dict[str, dict[int, float]], code: str, rule_set_id: Column) -> Column:
-    """The code's weight in the row's rule set, null when the set lacks the code."""
-    expr = None
-    for set_id, w in sorted(weights.get(code, {}).items()):
-        cond = rule_set_id == F.lit(set_id)
-        expr = F.when(cond, F.lit(w)) if expr is None else expr.when(cond, F.lit(w))
-    return F.lit(None).cast("double") if expr is None else expr
-
-
-def weighted_count(weights: dict[str, dict[int, float]], code: str, count: Column, rule_set_id: Column) -> Column:
+def weighted_count(weights: Column, code: str, count: Column) -> Column:
     """count x weight; the raw count when the set lacks the code; 0 when the count is missing."""
-    return F.coalesce(count * F.coalesce(weight_of(weights, code, rule_set_id), F.lit(1.0)), F.lit(0.0))
+    weight = F.try_element_at(weights, F.lit(code))
+    return F.coalesce(count * F.coalesce(weight, F.lit(1.0)), F.lit(0.0))

@@ -12,7 +12,7 @@ from panelkit.plans.context import Job
 def test_fixture_line(spark):
     train = spark.createDataFrame([(1, 0.0, 1.0, 1), (1, 1.0, 3.0, 2), (1, 2.0, 5.0, 2), (1, 3.0, 7.0, 3)],
                                   "g int, x double, y double, p int")
-    models = R.fit_models(R.period_moments(train, ["g"], "p", ["x"], "y"), ["g"], "p", 1).collect()[0]
+    models = R.fit_models(R.moments(train, ["g"], ["x"], "y"), ["g"], 1).collect()[0]
     assert abs(models.intercept - 1.0) < 1e-9 and abs(models.coef[0] - 2.0) < 1e-9
     ev = spark.createDataFrame([(1, 4.0, 10.0), (1, 5.0, 10.5)], "g int, x double, y double")
     scored = ev.join(spark.createDataFrame([models]).select("g", "intercept", "coef", "impute"), "g")
@@ -24,7 +24,7 @@ def test_fixture_line(spark):
 def test_constant_feature_dropped_and_nulls_imputed(spark):
     rows = [(1, 7.0, None if i == 2 else float(i), 2.0 * i + 1.0, 1) for i in range(6)]
     df = spark.createDataFrame(rows, "g int, c double, x double, y double, p int")
-    m = R.fit_models(R.period_moments(df, ["g"], "p", ["c", "x"], "y"), ["g"], "p", 2).collect()[0]
+    m = R.fit_models(R.moments(df, ["g"], ["c", "x"], "y"), ["g"], 2).collect()[0]
     assert m.kept == [False, True]
     # numpy on the imputed matrix
     x = np.array([r[2] for r in rows], dtype=float)
