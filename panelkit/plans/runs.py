@@ -158,7 +158,8 @@ def merge_histories(store: Store, landing: Landing, batch: DataFrame, codes: lis
     stored = store.read(sources).withColumnRenamed("fetched_at", "_old")
     changed = fresh.join(stored, KEY, "left").where(F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
     changed = store.replace("_merge/changed", changed.select(*KEY, F.col("_new").alias("fetched_at")))
-    if changed.limit(1).count() == 0:
+    if changed.isEmpty():
+        store.discard("_merge/changed")
         return store.read(panel)
     wanted = batch.join(changed.select(*KEY, "fetched_at"), [*KEY, "fetched_at"], "left_semi")
     rebuilt = I.entity_history(landing.replace(history_payloads=wanted), codes, dimension)
@@ -168,6 +169,8 @@ def merge_histories(store: Store, landing: Landing, batch: DataFrame, codes: lis
     staged = store.replace("_merge/panel_part", merged)
     store.write_versions(panel, staged, ["league_id", "season"])
     store.upsert(sources, changed, KEY)
+    store.discard("_merge/panel_part")
+    store.discard("_merge/changed")
     return store.read(panel)
 
 

@@ -1,12 +1,13 @@
-"""Written tables: atomic replace, versioned partitions and keyed upserts.
+"""Written tables: atomic replace, versioned partitions, appends and keyed upserts.
 
 Tables live under a root folder on the shared file system (by default below
-``spark.checkpoint.dir``). A table is written to a staging folder and then
-renamed into place, so readers and restarted jobs see either the old or the
-new complete table, never a partial one. Replaced versions are moved to
-``_old/`` under the root and kept; retention is left to the operator. Versioned tables are partitioned by
-their version columns and written with dynamic partition overwrite, so a rerun
-replaces exactly the versions it writes.
+``spark.checkpoint.dir``). Every replacement of a table is written to a folder of its
+own. It takes effect when a small numbered file that names the folder is renamed into
+the table's ``_versions/``; the greatest number counts. So readers and restarted jobs
+see either the old or the new complete table, wherever a job stops, and running
+queries keep the files they read. Replaced folders are kept; retention is left to the
+operator. Tables partitioned by version columns are written with dynamic partition
+overwrite, so a rerun replaces exactly the versions it writes.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.session import shared_dir
@@ -27,6 +27,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: dict[str, list[str]] = {}
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, inputs: str, name: str = "store") -> "Store":
@@ -40,18 +41,6 @@ class Store:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def exists(self, path: str) -> bool:
-        fs, p = self._fs(path)
-        return fs.exists(p)
-
-    def _remove_own(self, path: str) -> None:
-        """Delete a staging folder this store wrote in the same run (only below the root)."""
-        if not path.startswith(self.root + "/"):
-            raise ValueError(f"refusing to delete {path}: not below {self.root}")
-        fs, p = self._fs(path)
-        if fs.exists(p):
-            fs.delete(p, True)
-
     def _rename(self, src: str, dst: str) -> None:
         fs, s = self._fs(src)
         _, d = self._fs(dst)
@@ -61,79 +50,99 @@ class Store:
         if not fs.rename(s, d):
             raise OSError(f"could not move {src} to {dst}")
 
-    def _write_schema(self, name: str, schema: T.StructType) -> None:
-        """Keep the table's schema beside its files, so an empty table still reads back."""
-        fs, p = self._fs(f"{self.path(name)}/_schema.json")
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _versions(self, name: str) -> list[str]:
+        """Version files of a table, oldest first."""
+        fs, p = self._fs(f"{self.path(name)}/_versions")
+        found = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(f for f in found if f.endswith(".json"))
+
+    def _publish(self, name: str, folder: str, schema: T.StructType) -> None:
+        """Make a completely written folder the table's current version, in one rename.
+
+        The schema is kept with it, so an empty table still reads back.
+        """
+        versions = self._versions(name)
+        number = int(versions[-1].removesuffix(".json")) + 1 if versions else 1
+        draft = f"{self.path(name)}/_versions/draft-{uuid.uuid4().hex}"
+        fs, p = self._fs(draft)
         out = fs.create(p, True)
         try:
-            out.write(bytearray(schema.json().encode("utf-8")))
+            out.write(bytearray(json.dumps({"folder": folder, "schema": schema.jsonValue()}).encode("utf-8")))
         finally:
             out.close()
-
-    def _read_schema(self, name: str) -> T.StructType | None:
-        fs, p = self._fs(f"{self.path(name)}/_schema.json")
-        if not fs.exists(p):
-            return None
+        self._rename(draft, f"{self.path(name)}/_versions/{number:012d}.json")
+
+    def _current(self, name: str) -> tuple[str, T.StructType]:
+        """Folder and schema of the table's current version."""
+        versions = self._versions(name)
+        if not versions:
+            raise FileNotFoundError(f"no finished table {name} under {self.root}")
+        fs, p = self._fs(f"{self.path(name)}/_versions/{versions[-1]}")
         stream = fs.open(p)
         try:
             text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return T.StructType.fromJson(json.loads(text))
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        version = json.loads(text)
+        return f"{self.path(name)}/{version['folder']}", T.StructType.fromJson(version["schema"])
 
     def complete(self, name: str) -> bool:
-        """True once a write of the table has finished (the schema file is written last)."""
-        return self.exists(f"{self.path(name)}/_schema.json")
+        """True once a write of the table has finished."""
+        return bool(self._versions(name))
 
     # -- writes
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the whole table ``name`` atomically and return it read back."""
-        target = self.path(name)
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
-        writer = df.write.mode("overwrite")
+        """Write ``df`` as the whole table ``name`` atomically and return it read back.
+
+        ``df`` may read the table that it replaces.
+        """
+        folder = f"v-{uuid.uuid4().hex}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(staging)
-        if self.exists(target):
-            # The previous version is set aside, not deleted: it was written by an earlier run.
-            self._rename(target, f"{self.root}/_old/{name}-{uuid.uuid4().hex}")
-        self._rename(staging, target)
-        self._write_schema(name, df.schema)
+        writer.parquet(f"{self.path(name)}/{folder}")
+        self._made.setdefault(name, []).append(folder)
+        self._publish(name, folder, df.schema)
         return self.read(name)
 
     def write_versions(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
-        """Overwrite only the partitions (versions) present in ``df``; others are kept."""
-        target = self.path(name)
-        if not self.exists(target):
+        """Overwrite only the partitions (versions) present in ``df``; files of others are not touched."""
+        if not self.complete(name):
             return self.replace(name, df, partition_by)
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(target)
-        self._write_schema(name, df.schema)
+        folder, schema = self._current(name)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(folder)
+        if df.schema != schema:
+            self._publish(name, os.path.basename(folder), df.schema)
         return self.read(name)
 
-    def upsert(self, name: str, df: DataFrame, key: list[str], newer: str | None = None) -> DataFrame:
-        """Keyed merge: rows of ``df`` replace stored rows of the same key (only when ``newer``
-        is greater, if given); other stored rows are kept. The table is swapped atomically."""
-        if not self.exists(self.path(name)):
+    def append_new(self, name: str, df: DataFrame, key: list[str]) -> None:
+        """Add the rows whose key the table does not hold yet; stored files stay as they are.
+
+        A repeated call adds only what a stopped one left out.
+        """
+        if not self.complete(name):
+            self.replace(name, df)
+            return
+        fresh = df.join(self.read(name).select(*key), key, "left_anti")
+        if not fresh.isEmpty():
+            fresh.write.mode("append").parquet(self._current(name)[0])
+
+    def upsert(self, name: str, df: DataFrame, key: list[str]) -> DataFrame:
+        """Keyed merge: rows of ``df`` replace stored rows of the same key, others are kept."""
+        if not self.complete(name):
             return self.replace(name, df)
-        current = self.read(name)
-        if newer is not None:
-            stored = current.select(*key, F.col(newer).alias("_stored"))
-            df = df.join(stored, key, "left").where(F.col("_stored").isNull() | (F.col(newer) > F.col("_stored"))).drop("_stored")
-        kept = current.join(df.select(*key), key, "left_anti")
-        merged = kept.unionByName(df)
-        # Materialise before swapping: the merge reads the table it replaces.
-        staging_name = f"_merge/{name}-{uuid.uuid4().hex}"
-        staged = self.replace(staging_name, merged)
-        out = self.replace(name, staged)
-        self._remove_own(self.path(staging_name))
-        return out
+        return self.replace(name, self.read(name).join(df.select(*key), key, "left_anti").unionByName(df))
+
+    def discard(self, name: str) -> None:
+        """Delete the folders that this store itself wrote for a staging table no longer read."""
+        for folder in self._made.pop(name, []):
+            fs, p = self._fs(f"{self.path(name)}/{folder}")
+            fs.delete(p, True)
 
     def read(self, name: str) -> DataFrame:
-        schema = self._read_schema(name)
-        if schema is None:
-            return self.spark.read.parquet(self.path(name))
+        folder, schema = self._current(name)
         # Partition columns come back last from the reader; restore the written order.
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
+        return self.spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
