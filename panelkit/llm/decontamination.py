@@ -1,4 +1,4 @@
-"""Find benchmark passages in documents: SimHash of item-sized windows, then exact similarity."""
+"""Find benchmark passages in documents: look up a few rare shingles of each item, then exact similarity."""
 
 from __future__ import annotations
 
@@ -15,17 +15,8 @@ from panelkit.llm import words as W
 from panelkit.llm.storage import table
 
 SHINGLE = 5
-#: Fingerprints that differ in this many of 64 bits are found; one block more than that is indexed.
-RADIUS = 3
-LONGEST_WINDOW = 96
 ITEMS_PER_PASS = 20_000
-CHUNK = 1 << 15
-
-_BYTES = np.arange(256, dtype=np.uint64)
-#: For each byte, its eight bits as the low bits of eight bytes.
-_SPREAD = sum(((_BYTES >> np.uint64(k)) & np.uint64(1)) << np.uint64(8 * k) for k in range(8))
-_ONES = np.uint64(0x0101010101010101)
-_PACK = np.uint64(0x0102040810204080)
+CHUNK = 1 << 20
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -33,113 +24,110 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words, bounds
 
 
-def window_size(n: int) -> int:
-    """Windows come in a few sizes, each at most about a third below the items they serve."""
-    if n <= SHINGLE:
-        return n
-    size = SHINGLE + 2
-    while size * 4 // 3 <= min(n, LONGEST_WINDOW):
-        size = size * 4 // 3
-    return min(size, n)
-
-
-class WindowSums:
-    """Bit counts of shingle hashes, eight counts to a word, from which windows of any size follow."""
-
-    def __init__(self, runs: np.ndarray):
-        lanes = _SPREAD[runs.view(np.uint8).reshape(-1, 8).T]
-        self.sums = np.zeros((8, len(runs) + 1), np.uint64)
-        np.cumsum(lanes, axis=1, out=self.sums[:, 1:])
-
-    def blocks(self, features: int) -> np.ndarray:
-        """Fingerprints of all windows of so many shingles (at most 127), as four 16-bit blocks each."""
-        counts = self.sums[:, features:] - self.sums[:, :-features]
-        counts += _ONES * np.uint64(127 - features // 2)  # the top bit tells a majority
-        counts >>= np.uint64(7)
-        counts &= _ONES
-        # The multiplication gathers the eight low bits in the top byte.
-        packed = ((counts * _PACK) >> np.uint64(56)).astype(np.uint16)
-        return packed[0::2] | (packed[1::2] << np.uint16(8))
-
-
 class Passage(NamedTuple):
     item_id: int | None
     size: int
     shingles: np.ndarray
     weights: np.ndarray
+    #: Where each shingle first stands in the item.
+    offsets: np.ndarray
+
+    @property
+    def reach(self) -> int:
+        """Words of a place in a text that is compared with the item: a fifth more than the item has."""
+        return self.size + 2 * (self.size // 10)
 
 
 class PassageIndex:
-    """Benchmark items by the blocks of their window fingerprints."""
+    """Benchmark items by so many of their shingles that no place of similarity ``least`` can lack them all."""
 
-    def __init__(self, items: list[tuple[int | None, str | None]]):
-        texts = pa.array([text for _, text in items], pa.string())
-        words, bounds = _words(texts)
+    def __init__(self, items: list[tuple[int | None, str | None]], least: float):
+        self.least = least
+        words, bounds = _words(pa.array([text for _, text in items], pa.string()))
         own = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        sets = [np.unique(W.shingles(w, min(SHINGLE, len(w)))) if len(w) else w for w in own]
-        every, spread = np.unique(np.concatenate(sets), return_counts=True) if sets else (words, words)
+        sets = [np.unique(W.shingles(w, min(SHINGLE, len(w))), return_index=True) if len(w) else (w, w) for w in own]
+        every, spread = np.unique(np.concatenate([s for s, _ in sets]), return_counts=True) if sets else (words, words)
         self.passages: list[Passage] = []
-        pieces: dict[int, list[tuple[np.ndarray, int, int]]] = {}
-        for (item_id, _), w, tokens in zip(items, own, sets, strict=True):
+        keys: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for (item_id, _), w, (tokens, offsets) in zip(items, own, sets, strict=True):
             if not len(w):
                 continue
-            size = window_size(len(w))
-            runs = W.shingles(w, min(SHINGLE, len(w)))
-            found = WindowSums(runs).blocks(size - min(SHINGLE, len(w)) + 1)
-            for start in {*range(0, len(w) - size + 1, size), len(w) - size}:
-                pieces.setdefault(size, []).append((found[:, start], len(self.passages), start))
             # A shingle that many items have says little about any of them.
-            self.passages.append(Passage(item_id, len(w), tokens, 1.0 / spread[np.searchsorted(every, tokens)]))
-        self.sizes = {}
-        for size, rows in pieces.items():
-            prints = np.stack([r[0] for r in rows])
-            order = np.argsort(prints, axis=0)
-            marks = np.zeros((4, 65536), bool)
-            for k in range(4):
-                marks[k, prints[:, k]] = True
-            self.sizes[size] = (prints, order, np.take_along_axis(prints, order, 0), marks, np.array([r[1:] for r in rows]))
-
-    def near(self, blocks: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """All (window, indexed piece) pairs whose fingerprints differ in ``RADIUS`` bits or fewer.
-
-        Four blocks can not all differ when only three bits do, so one of them is equal.
-        """
-        prints, order, values, marks, _ = self.sizes[size]
-        windows, pieces = [], []
-        for k in range(4):
-            at = np.flatnonzero(marks[k][blocks[k]])
-            low, high = (np.searchsorted(values[:, k], blocks[k][at], side) for side in ("left", "right"))
-            n = high - low
-            windows.append(np.repeat(at, n))
-            pieces.append(order[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum()), k])
-        windows, pieces = np.concatenate(windows), np.concatenate(pieces)
-        bits = np.bitwise_count(blocks[:, windows] ^ prints[pieces].T).sum(axis=0)
-        return windows[bits <= RADIUS], pieces[bits <= RADIUS]
-
-    def search(self, words: np.ndarray, bounds: np.ndarray, least: float) -> dict[tuple[int, int], tuple[float, int]]:
+            weights = 1.0 / spread[np.searchsorted(every, tokens)]
+            order = np.argsort(-weights, kind="stable")
+            rest = weights.sum() - np.cumsum(weights[order])
+            # Without the first ones, the rest weighs too little to reach the similarity.
+            needed = order[: 1 + np.count_nonzero(rest >= (least - 1e-9) * weights.sum())]
+            keys.setdefault(min(SHINGLE, len(w)), []).append((tokens[needed], np.full(len(needed), len(self.passages))))
+            self.passages.append(Passage(item_id, len(w), tokens, weights, offsets))
+        self.widths = {}
+        for width, rows in keys.items():
+            tokens, numbers = (np.concatenate(x) for x in zip(*rows, strict=True))
+            order = np.argsort(tokens, kind="stable")
+            shift = np.uint64(64 - min(22, 6 + len(tokens).bit_length()))
+            marks = np.zeros(1 << (64 - int(shift)), bool)
+            marks[tokens >> shift] = True
+            self.widths[width] = (tokens[order], numbers[order], marks, shift)
+
+    def near(self, words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """All (first word, passage) pairs where an indexed shingle of ``width`` words stands."""
+        tokens, numbers, marks, shift = self.widths[width]
+        runs = W.shingles(words, width)
+        at = np.flatnonzero(marks[runs >> shift])
+        low, high = (np.searchsorted(tokens, runs[at], side) for side in ("left", "right"))
+        n = high - low
+        return np.repeat(at, n), numbers[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+
+    def compare(self, words: np.ndarray, passage: Passage) -> tuple[float, int] | None:
+        """Similarity and first word of the best place among ``words``, if it is similar enough."""
+        width = min(SHINGLE, passage.size)
+        runs = W.shingles(words, width)
+        which = np.minimum(np.searchsorted(passage.shingles, runs), len(passage.shingles) - 1)
+        at = np.flatnonzero(passage.shingles[which] == runs)
+        which, total = which[at], passage.weights.sum()
+        if passage.weights[np.unique(which)].sum() < (self.least - 1e-9) * total:
+            return None
+        places, tokens, weights = at.tolist(), which.tolist(), passage.weights.tolist()
+        held: dict[int, int] = {}
+        first, weight, best, found = 0, 0.0, 0.0, (0, 0)
+        for last, token in enumerate(tokens):
+            held[token] = held.get(token, 0) + 1
+            weight += weights[token] if held[token] == 1 else 0.0
+            while places[last] + width - places[first] > passage.reach or held[tokens[first]] > 1:
+                held[tokens[first]] -= 1
+                weight -= weights[tokens[first]] if not held[tokens[first]] else 0.0
+                first += 1
+            if weight > best + 1e-9:
+                best, found = weight, (first, last + 1)
+        first, last = found
+        score = round(float(passage.weights[np.unique(which[first:last])].sum() / total), 12)
+        return (score, places[first] - int(passage.offsets[tokens[first]])) if score >= self.least else None
+
+    def search(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[float, int]]:
         """Best similarity and first word of each (text, passage) found among texts given by word bounds."""
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        checked = set()
-        for size, (_, _, _, _, places) in self.sizes.items():
-            width = min(SHINGLE, size)
-            for low in range(0, len(words) - size + 1, CHUNK):
-                part = words[low : low + CHUNK + size - 1]
-                blocks = WindowSums(W.shingles(part, width)).blocks(size - width + 1)
-                for at, piece in zip(*(x.tolist() for x in self.near(blocks, size)), strict=True):
-                    at += low
-                    row = int(np.searchsorted(bounds, at, "right")) - 1
-                    number, start = places[piece].tolist()
-                    passage = self.passages[number]
-                    if at + size > bounds[row + 1] or (row, number, at - start) in checked:
-                        continue
-                    checked.add((row, number, at - start))
-                    slack = passage.size // 10
-                    first = max(int(bounds[row]), at - start - slack)
-                    last = min(int(bounds[row + 1]), at - start + passage.size + slack)
-                    there = np.isin(passage.shingles, W.shingles(words[first:last], min(SHINGLE, passage.size)))
-                    score = float(passage.weights[there].sum() / passage.weights.sum())
-                    if score >= least and (score, -at) > (best.get((row, number), (0.0, 0))[0], -best.get((row, number), (0.0, 0))[1]):
-                        best[row, number] = (score, max(at - start, int(bounds[row])) - int(bounds[row]))
+        reach = np.array([p.reach for p in self.passages])
+        for width in self.widths:
+            for low in range(0, len(words) - width + 1, CHUNK):
+                at, numbers = self.near(words[low : low + CHUNK + width - 1], width)
+                at = at + low
+                rows = np.searchsorted(bounds, at, "right") - 1
+                inside = at + width <= bounds[rows + 1]
+                at, numbers, rows = at[inside], numbers[inside], rows[inside]
+                order = np.lexsort((at, numbers, rows))
+                at, numbers, rows = at[order], numbers[order], rows[order]
+                # Shingles close to each other share one comparison, over all places that hold one of them.
+                apart = np.ones(len(at) + 1, bool)
+                apart[1:-1] = (np.diff(rows) != 0) | (np.diff(numbers) != 0) | (np.diff(at) > reach[numbers[1:]])
+                edges = np.flatnonzero(apart)
+                begin, end = edges[:-1], edges[1:] - 1
+                around = reach[numbers[begin]]
+                starts = np.maximum(bounds[rows[begin]], at[begin] + width - around)
+                ends = np.minimum(bounds[rows[begin] + 1], at[end] + around)
+                for row, number, start, stop in zip(*(x.tolist() for x in (rows[begin], numbers[begin], starts, ends)), strict=True):
+                    hit = self.compare(words[start:stop], self.passages[number])
+                    if hit and hit[0] > best.get((row, number), (0.0, 0))[0]:
+                        best[row, number] = (hit[0], max(0, start + hit[1] - int(bounds[row])))
         return best
 
 
@@ -149,12 +137,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) ->
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns are
     ignored. Words are runs of letters and digits in lower case, so punctuation and case do
     not hide a passage. Returns a row per document and item found: doc_id,
-    item_id, similarity (share of the item's weighted five-word shingles that the place
-    holds, ``least`` or more) and first_word. Null and empty texts on either side match
+    item_id, similarity (share of the item's weighted five-word shingles that the best place
+    holds, ``least`` or more) and first_word. A place has as many words as the item and a fifth more. Null and empty texts on either side match
     nothing, an item of fewer than five words matches as one sequence, repeated rows return
     repeatedly, and empty tables give an empty result.
 
-    Every window of every text gets a 64-bit SimHash. A large benchmark is worked through
+    Each item is looked up by its rarest shingles, so many that the others alone stay below
+    ``least``: no similar place is missed. A large benchmark is worked through
     in passes of about ``ITEMS_PER_PASS`` items, so the index in each task stays small.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -163,13 +152,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) ->
     found = []
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
-        index = PassageIndex(sorted((tuple(r) for r in part), key=lambda r: (r[0] is None, r)))
+        index = PassageIndex(sorted((tuple(r) for r in part), key=lambda r: (r[0] is None, r)), least)
 
         def search(batches: Iterator[pa.RecordBatch], index: PassageIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids = batch.column(0).to_pylist()
                 words, bounds = _words(batch.column(1))
-                rows = [(ids[r], index.passages[p].item_id, *hit) for (r, p), hit in sorted(index.search(words, bounds, least).items())]
+                rows = [(ids[r], index.passages[p].item_id, *hit) for (r, p), hit in sorted(index.search(words, bounds).items())]
                 yield pa.record_batch(
                     [pa.array([r[c] for r in rows], kind) for c, kind in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.int64()))],
                     ["doc_id", "item_id", "similarity", "first_word"],

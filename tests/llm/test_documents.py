@@ -85,6 +85,23 @@ def test_passages_are_found_in_any_case_and_with_a_word_changed(spark, nothing):
     assert find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_passages_are_found_with_any_one_word_changed(spark):
+    rng = random.Random(3)
+    items = [_words(rng, n) for n in (29, 30, 36, 40, 47, 59, 60)]
+    edits = [(k, at) for k, item in enumerate(items) for at in range(len(item))]
+    texts = [" ".join(_words(rng, 50) + items[k][:at] + ["other"] + items[k][at + 1 :] + _words(rng, 50)) for k, at in edits]
+    # The same words in another order: the second half stands before the first.
+    texts += [" ".join(item[len(item) // 2 :] + item[: len(item) // 2]) for item in items]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {r["doc_id"]: (r["item_id"], r["similarity"]) for r in find_passages(docs, benchmark).collect()}
+    for row, (k, at) in enumerate(edits):
+        n = len(items[k]) - 4
+        held = n - sum(at - 4 <= start <= at for start in range(n))
+        assert found[row] == (k, pytest.approx(held / n))
+    assert {row - len(edits): hit[0] for row, hit in found.items() if row >= len(edits)} == {k: k for k, item in enumerate(items) if len(item) - 8 >= 0.8 * (len(item) - 4)}
+
+
 def test_mix_follows_the_targets(spark, docs, nothing):
     big = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 7).cast("int")).alias("text"),
