@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.storage import stored, table
+from panelkit.llm.words import mix
 
-BITS = 8
+BITS = 12
 
 
 def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -46,11 +47,19 @@ class Curves:
         self.axes = [np.linalg.qr(rng.normal(size=(width, min(dims, width))))[0] * np.sqrt(width) for _ in range(curves)]
         self.shifts = [rng.uniform(-0.5, 0.5, min(dims, width)) for _ in range(curves)]
 
-    def keys(self, vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Key on each curve (columns). A fraction from the id spreads equal vectors."""
-        spread = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(float) / 65536
+    def keys(self, vectors: np.ndarray) -> np.ndarray:
+        """Key on each curve (columns).
+
+        A fraction from the vector's bits spreads the vectors of one cell, on each curve in another
+        order, so that those far apart on one curve meet on the next.
+        """
+        own = np.zeros(len(vectors), np.uint64)
+        for column in np.ascontiguousarray(vectors.T + 0.0).view(np.uint64):
+            own = mix(own + column)
         keys = []
         for axes, shift in zip(self.axes, self.shifts, strict=True):
+            own = mix(own + np.uint64(1))
+            spread = (own >> np.uint64(48)).astype(float) / 65536
             # Projections of unit vectors are close to normal: its distribution function evens out the cells.
             even = 1 / (1 + np.exp(-1.702 * (vectors @ axes + shift)))
             keys.append(hilbert_keys(np.minimum(even * (1 << BITS), (1 << BITS) - 1).astype(np.int64)) + spread)
@@ -80,8 +89,9 @@ def nearest(vectors: DataFrame, queries: str, k: int = 5, curves: int = 8, dims:
     Each curve is cut into ``ranges`` of equal size. A query looks at its own range and at
     ``reach`` neighbours on either side on every curve, and the best of all are merged.
     Evenly spread vectors in many dimensions have no close neighbours, so finding the
-    nearest takes the wide windows set here; clustered vectors need far less. Of equal
-    vectors only the ``k`` + 1 smallest ids can be an answer, so only those are candidates.
+    nearest takes the wide windows set here; clustered vectors need far less. Equal vectors
+    are searched and found as one, which stands for its ``k`` + 1 smallest ids (no others can
+    be an answer), so a vector that many rows share takes no more room than any other.
     """
     embedding = F.col("embedding")
     usable = (
@@ -95,57 +105,69 @@ def nearest(vectors: DataFrame, queries: str, k: int = 5, curves: int = 8, dims:
 
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = _matrix(batch.column(1))
-            keys = index.keys(points / _lengths(points)[:, None], batch.column(0).to_numpy()) if len(batch) else []
+            points = _matrix(batch.column(0))
+            keys = index.keys(points / _lengths(points)[:, None]) if len(batch) else []
             yield pa.record_batch([*batch.columns, pa.array(list(keys), pa.list_(pa.float64()))], [*batch.schema.names, "curve_keys"])
 
+    usable = usable.where(F.size("embedding") == width)
     same = Window.partitionBy("embedding").orderBy("vec_id")
-    keyed = stored(usable.where(F.size("embedding") == width).mapInArrow(add_keys, "vec_id long, embedding array<double>, curve_keys array<double>"), "keyed")
+    distinct = usable.withColumn("_copy", F.dense_rank().over(same)).where(F.col("_copy") <= k + 1).groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids"))
+    keyed = stored(distinct.mapInArrow(add_keys, "embedding array<double>, ids array<long>, curve_keys array<double>"), "keyed")
     total = keyed.count()
     if not total:
-        return keyed.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
+        return usable.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
+    asking = usable.where(queries).select(F.col("vec_id").alias("query_id"), "embedding")
+    sought = asking.select("embedding").distinct().mapInArrow(add_keys, "embedding array<double>, curve_keys array<double>")
+    sought = stored(sought.withColumn("search", F.monotonically_increasing_id()), "sought")
     cuts = [b / ranges for b in range(1, ranges)]
     edges = keyed.agg(*[F.percentile_approx(F.col("curve_keys")[c], cuts, 10_000) for c in range(curves)]).first()
     # Ranges are dealt out in pieces, so that no task holds more than some ten thousand vectors.
     pieces = 1 + total // (ranges * 20_000)
 
-    def on_curves(rows: DataFrame, reach: int) -> DataFrame:
+    def on_curves(rows: DataFrame, reach: int, name: str) -> DataFrame:
         places = []
         for c in range(curves):
             key, first = F.col("curve_keys")[c], c * ranges
             own = F.size(F.filter(F.array(*[F.lit(e) for e in edges[c]]), key.__gt__)) + first
             places.append(F.sequence(F.greatest(own - reach, F.lit(first)), F.least(own + reach, F.lit(first + ranges - 1))))
-        return rows.select(F.explode(F.concat(*places)).alias("range"), "vec_id", "embedding")
+        return rows.select(F.explode(F.concat(*places)).alias("range"), name, "embedding")
 
-    piece = F.pmod(F.xxhash64("vec_id"), F.lit(pieces)).alias("piece")
-    candidates = on_curves(keyed.withColumn("_copy", F.row_number().over(same)).where(F.col("_copy") <= k + 1), 0).select("*", piece)
-    asked = on_curves(keyed.where(queries), reach).select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(pieces - 1).cast("long"))).alias("piece"))
+    piece = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(pieces)).alias("piece")
+    candidates = on_curves(keyed, 0, "ids").select("*", piece)
+    asked = on_curves(sought, reach, "search").select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(pieces - 1).cast("long"))).alias("piece"))
 
     def best(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
         if len(left) and len(right):
-            right = right.sort_by("vec_id")
-            points, ids = _matrix(right["embedding"]), right["vec_id"].to_numpy()
-            lengths, query_ids, sought = _lengths(points), left["vec_id"].to_numpy(), _matrix(left["embedding"])
-            for low in range(0, len(sought), 256):
-                own, asking = query_ids[low : low + 256], sought[low : low + 256]
-                scores = asking @ points.T / lengths
-                scores[own[:, None] == ids] = -np.inf
-                # Twice the copies of one vector that can be candidates: ties at the end are all here.
-                most = min(2 * (k + 1), len(ids))
-                top = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-                for query, vector, picks in zip(own.tolist(), asking, top, strict=True):
-                    picks = np.sort(picks[ids[picks] != query])
+            copies = right["ids"].combine_chunks()
+            starts, ids = copies.offsets.to_numpy(), copies.values.to_numpy()
+            order = np.argsort(ids[starts[:-1]], kind="stable")
+            points, begin, end = _matrix(right["embedding"])[order], starts[:-1][order], starts[1:][order]
+            lengths, searches, vectors = _lengths(points), left["search"].to_numpy(), _matrix(left["embedding"])
+            most = min(2 * (k + 1), len(points))
+            for low in range(0, len(vectors), 256):
+                part = vectors[low : low + 256]
+                top = np.argpartition(-(part @ points.T / lengths), most - 1, axis=1)[:, :most]
+                for search, vector, picks in zip(searches[low : low + 256].tolist(), part, top, strict=True):
+                    picks = np.sort(picks)
                     exact = (points[picks] * vector).sum(axis=1) / (lengths[picks] * np.sqrt((vector * vector).sum()))
-                    found += [(query, int(ids[picks[i]]), float(exact[i])) for i in np.argsort(-exact, kind="stable")[:k]]
-        return pa.table({n: pa.array([r[i] for r in found], t) for i, (n, t) in enumerate((("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())))})
-
-    found = asked.groupBy("range", "piece").cogroup(candidates.groupBy("range", "piece")).applyInArrow(best, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-    )
+                    answers: dict[int, float] = {}
+                    for i in np.argsort(-exact, kind="stable"):
+                        if len(answers) > k:
+                            break
+                        for vec_id in ids[begin[picks[i]] : end[picks[i]]].tolist():
+                            answers.setdefault(vec_id, float(exact[i]))
+                    found += [(search, vec_id, score) for vec_id, score in answers.items()]
+        return pa.table({n: pa.array([r[i] for r in found], t) for i, (n, t) in enumerate((("search", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())))})
+
+    def first(rows: DataFrame, by: str, n: int) -> DataFrame:
+        order = Window.partitionBy(by).orderBy(F.desc("score"), "vec_id")
+        return rows.groupBy(by, "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+
+    found = asked.groupBy("range", "piece").cogroup(candidates.groupBy("range", "piece")).applyInArrow(best, "search long, vec_id long, score double")
+    # One more than asked for, since each row that shares the vector leaves out itself.
+    answers = first(found, "search", k + 1).drop("rank").join(sought.select("search", "embedding"), "search")
+    return first(asking.join(answers, "embedding").where("query_id != vec_id"), "query_id", k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -148,6 +148,29 @@ def test_neighbours_of_clustered_vectors(spark):
     assert nearest(table.limit(0), "vec_id % 50 = 0").count() == 0
 
 
+@pytest.mark.parametrize("noise", [0.0, 1e-7])
+def test_neighbours_when_a_third_of_all_vectors_are_equal_or_nearly(spark, noise):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(3000, 16))
+    points[::3] = points[0] + noise * rng.normal(size=(1000, 16))
+    # Queries beside the large group, whose nearest vectors are single ones and then its smallest ids.
+    points[1:300:30] = points[0] + 0.3 * rng.normal(size=(10, 16))
+    table = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = nearest(table, "vec_id % 30 < 2").toPandas()
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    hits = {0: [], 1: []}
+    for query in (q for q in range(3000) if q % 30 < 2):
+        scores = np.round(unit @ unit[query], 12)
+        scores[query] = -2
+        own = found[found["query_id"] == query].sort_values("rank")
+        assert own["rank"].tolist() == [1, 2, 3, 4, 5] and query not in set(own["vec_id"])
+        least = np.sort(scores)[-5]
+        hits[query % 30].append(np.mean(scores[own["vec_id"]] >= least - 1e-12))
+        if not noise and query % 30 == 0:
+            assert own["vec_id"].tolist() == [k for k in range(0, 18, 3) if k != query][:5]
+    assert min(np.mean(hits[0]), np.mean(hits[1])) > 0.9
+
+
 def test_toxic_texts_are_told_apart(spark, docs, nothing):
     rng = random.Random(4)
     rows = []
