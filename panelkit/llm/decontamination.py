@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm import words as W
-from panelkit.llm.storage import table
+from panelkit.llm.storage import stored, table
 
 SHINGLE = 5
 ITEMS_PER_PASS = 20_000
@@ -41,12 +41,15 @@ class Passage(NamedTuple):
 class PassageIndex:
     """Benchmark items by so many of their shingles that no place of similarity ``least`` can lack them all."""
 
-    def __init__(self, items: list[tuple[int | None, str | None]], least: float):
+    def __init__(self, items: list[tuple[int | None, str | None]], least: float, shared: pa.Table | None = None):
+        """``shared`` has the item counts of shingles when these are only a part of all items."""
         self.least = least
         words, bounds = _words(pa.array([text for _, text in items], pa.string()))
         own = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         sets = [np.unique(W.shingles(w, min(SHINGLE, len(w))), return_index=True) if len(w) else (w, w) for w in own]
         every, spread = np.unique(np.concatenate([s for s, _ in sets]), return_counts=True) if sets else (words, words)
+        if shared is not None:
+            spread[np.searchsorted(every, shared["shingle"].to_numpy().view(np.uint64))] = shared["n"].to_numpy()
         self.passages: list[Passage] = []
         keys: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for (item_id, _), w, (tokens, offsets) in zip(items, own, sets, strict=True):
@@ -131,6 +134,20 @@ class PassageIndex:
         return best
 
 
+def _shared_shingles(items: DataFrame) -> DataFrame:
+    """For each part of the items, those of its shingles that several items of any part hold, and how many do."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(W.shingle_sets(pc.utf8_lower(batch.column(1)), SHINGLE, W.SYMBOLS))
+            parts = np.repeat(batch.column(0).to_numpy(), [len(s) for s in sets])
+            tokens = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
+            yield pa.record_batch([pa.array(parts, pa.int64()), pa.array(tokens)], ["part", "shingle"])
+
+    own = items.select("part", "text").mapInArrow(split, "part long, shingle long")
+    return own.distinct().join(own.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle")
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
     """Find the benchmark items that documents contain.
 
@@ -149,10 +166,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) ->
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
     passes = 1 + items.count() // ITEMS_PER_PASS
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)))
+    shared = stored(_shared_shingles(items), "shared-shingles") if passes > 1 else None
     found = []
     for k in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
-        index = PassageIndex(sorted((tuple(r) for r in part), key=lambda r: (r[0] is None, r)), least)
+        part = items.where(F.col("part") == k).drop("part").collect()
+        counts = shared.where(F.col("part") == k).toArrow() if shared is not None else None
+        index = PassageIndex(sorted((tuple(r) for r in part), key=lambda r: (r[0] is None, r)), least, counts)
 
         def search(batches: Iterator[pa.RecordBatch], index: PassageIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

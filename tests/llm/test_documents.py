@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelkit.llm import decontamination
 from panelkit.llm.decontamination import find_passages
 from panelkit.llm.html_text import extract_text, render
 from panelkit.llm.licenses import find_licenses
@@ -102,6 +103,19 @@ def test_passages_are_found_with_any_one_word_changed(spark):
     assert {row - len(edits): hit[0] for row, hit in found.items() if row >= len(edits)} == {k: k for k, item in enumerate(items) if len(item) - 8 >= 0.8 * (len(item) - 4)}
 
 
+def test_similarity_does_not_depend_on_how_a_benchmark_is_split(spark, monkeypatch):
+    rng = random.Random(6)
+    common = _words(rng, 12)
+    items = [" ".join(common + _words(rng, 20)) for _ in range(12)]
+    texts = [" ".join(["other"] * 8 + item.split()[8:]) for item in items]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (20, ""), (21, "two words")], "item_id long, text string")
+    whole = sorted(map(tuple, find_passages(docs, benchmark).collect()))
+    assert len(whole) == 12
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 4)
+    assert sorted(map(tuple, find_passages(docs, benchmark).collect())) == whole
+
+
 def test_mix_follows_the_targets(spark, docs, nothing):
     big = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 7).cast("int")).alias("text"),
