@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,16 +18,6 @@ BREAKS = b".,;:!?\n\v\f\r"
 TOGETHER = 16 << 20
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Split a batch so that each part holds few enough bytes (or one text)."""
-    sizes = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False))
-    low = 0
-    while low < len(batch):
-        high = max(low + 1, int(np.searchsorted(sizes, (sizes[low - 1] if low else 0) + TOGETHER, "right")))
-        yield batch.slice(low, high - low)
-        low = high
-
-
 def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A number for each word and its language (never 0), whether the next word follows it in one piece, and its bytes."""
     data, offsets = W.text_buffers(batch.column(1))
@@ -46,7 +35,7 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in _parts(whole):
+        for batch in W.parts(whole, 1, TOGETHER):
             first, follows, _, _ = _words(batch)
             second, third = np.zeros_like(first), np.zeros_like(first)
             second[:-1] = np.where(follows[:-1], first[1:], 0)
@@ -62,7 +51,7 @@ def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in _parts(whole):
+        for batch in W.parts(whole, 1, TOGETHER):
             numbers, _, starts, ends = _words(batch)
             data, offsets = W.text_buffers(batch.column(1))
             numbers, at = np.unique(numbers, return_index=True)

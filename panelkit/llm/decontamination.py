@@ -148,6 +148,18 @@ def _shared_shingles(items: DataFrame) -> DataFrame:
     return own.distinct().join(own.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle")
 
 
+def _indexes(benchmark: DataFrame, least: float) -> Iterator[PassageIndex]:
+    """Indexes that together hold all items, each of a bounded number."""
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
+    passes = 1 + items.count() // ITEMS_PER_PASS
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)))
+    shared = stored(_shared_shingles(items), "shared-shingles") if passes > 1 else None
+    for k in range(passes):
+        part = items.where(F.col("part") == k).drop("part").collect()
+        counts = shared.where(F.col("part") == k).toArrow() if shared is not None else None
+        yield PassageIndex(sorted((tuple(r) for r in part), key=lambda r: (r[0] is None, r)), least, counts)
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
     """Find the benchmark items that documents contain.
 
@@ -164,15 +176,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) ->
     in passes of about ``ITEMS_PER_PASS`` items, so the index in each task stays small.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
-    passes = 1 + items.count() // ITEMS_PER_PASS
-    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)))
-    shared = stored(_shared_shingles(items), "shared-shingles") if passes > 1 else None
     found = []
-    for k in range(passes):
-        part = items.where(F.col("part") == k).drop("part").collect()
-        counts = shared.where(F.col("part") == k).toArrow() if shared is not None else None
-        index = PassageIndex(sorted((tuple(r) for r in part), key=lambda r: (r[0] is None, r)), least, counts)
+    for index in _indexes(benchmark, least):
 
         def search(batches: Iterator[pa.RecordBatch], index: PassageIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -197,6 +202,18 @@ def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
-    found = find_passages(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    """Drop the documents that contain a benchmark item.
+
+    Each row is judged by its own text, so null and repeated ids need no care. An empty
+    table stays empty, and all columns are kept.
+    """
+    text, schema = docs.columns.index("text"), docs.schema
+    for index in _indexes(table(spark, folder, "benchmark"), 0.8):
+
+        def clean(batches: Iterator[pa.RecordBatch], index: PassageIndex = index) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                leaked = {row for row, _ in index.search(*_words(batch.column(text)))}
+                yield batch.filter(pa.array([row not in leaked for row in range(len(batch))], pa.bool_()))
+
+        docs = docs.mapInArrow(clean, schema)
+    return docs

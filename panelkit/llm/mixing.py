@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.storage import stored, table
+from panelkit.llm.storage import keyed, stored, table
 from panelkit.llm.totals import running_total
 
 WORD = r"[^ \t-\r]+"
@@ -100,7 +100,12 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents as the mix asks."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    mixed = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return mixed.select(*docs.columns)
+    """Repeat or leave out documents as the mix asks.
+
+    Documents with null or repeated ids are mixed like all others; those without words stay
+    once. An empty table stays empty, and all columns are kept.
+    """
+    rows, key = keyed(docs)
+    copies = mix_sources(rows.select(F.col(key).alias("doc_id"), "text", "source")).groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(f"{key}_copies"))
+    mixed = rows.join(copies.where(F.col(f"{key}_copies") > 0), key)
+    return mixed.withColumn(key, F.explode(F.sequence(F.lit(1), f"{key}_copies"))).select(*docs.columns)

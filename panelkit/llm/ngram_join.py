@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from panelkit.llm import words as W
 from panelkit.llm.components import components
-from panelkit.llm.storage import stored, table
+from panelkit.llm.similar_sets import confirmed, grouped_rows, pairs_around_hubs, set_key
+from panelkit.llm.storage import keyed, stored, table
 
 #: Odd multipliers that give the token orders. Pairs are searched under the first and filtered under the others.
 ORDERS = (0x5851F42D4C957F2D, 0x27BB2EE687B0B0FD, 0x369DEA0F31A53F85, 0x106689D45497FDB5)
+#: Where more sets than this meet at a prefix shingle, they are compared by their differences from what they share.
+CROWD = 16
 
 
 class TokenOrders:
@@ -41,9 +44,9 @@ class TokenOrders:
             rank |= np.where(self.common[at] == tokens, self.levels[at], np.uint64(0)) << np.uint64(59)
         return tokens[np.argsort(rank, kind="stable")[:keep]]
 
-
-def _set_key(tokens: np.ndarray) -> int:
-    return int(W.mix(np.sum(W.mix(tokens), keepdims=True, dtype=np.uint64) + np.uint64(len(tokens))).view(np.int64)[0])
+    def meet(self, x: np.ndarray, y: np.ndarray) -> bool:
+        """Whether two sets share a first token under every order but the one they were found by."""
+        return all(np.isin(self.prefix(x, o), self.prefix(y, o), assume_unique=True).any() for o in ORDERS[1:])
 
 
 def common_shingles(docs: DataFrame, size: int, least: int = 4, keep: int = 200_000) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +80,7 @@ def _sets(docs: DataFrame, size: int, orders: TokenOrders) -> DataFrame:
         for batch in batches:
             sizes, keys, prefixes = [], [], []
             for tokens in W.shingle_sets(batch.column(1), size):
-                key = _set_key(tokens) if len(tokens) else None
+                key = set_key(tokens) if len(tokens) else None
                 new = key is not None and key not in seen
                 seen.add(key)
                 sizes.append(len(tokens))
@@ -91,35 +94,6 @@ def _sets(docs: DataFrame, size: int, orders: TokenOrders) -> DataFrame:
     return docs.mapInArrow(read, "doc_id long, n_shingles long, set_key long, prefix array<long>")
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, orders: TokenOrders) -> DataFrame:
-    """Keep the pairs of set keys (a, b) whose texts are similar enough."""
-    percent = orders.percent
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = []
-            keys = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
-            left, right = (W.shingle_sets(batch.column(c), size) for c in (2, 3))
-            for (a, b), x, y in zip(keys, left, right, strict=True):
-                if _set_key(x) != a or _set_key(y) != b:
-                    continue  # another text under a repeated doc_id
-                if any(not np.isin(orders.prefix(x, o), orders.prefix(y, o), assume_unique=True).any() for o in ORDERS[1:]):
-                    continue
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                if 100 * common >= percent * (len(x) + len(y) - common):
-                    links.append((a, b))
-            yield pa.record_batch([pa.array([p[k] for p in links], pa.int64()) for k in (0, 1)], ["u", "v"])
-
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    wanted = classes.join(ends, "set_key").select("set_key", F.col("first_id").alias("doc_id"))
-    texts = stored(docs.join(wanted, "doc_id").select("set_key", "text"), "texts")
-    both = (
-        pairs.join(texts.select(F.col("set_key").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("set_key").alias("b"), F.col("text").alias("text_b")), "b")
-    )
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "u long, v long")
-
-
 def _enough(meetings: DataFrame, keys: list[Column], percent: int) -> DataFrame:
     """Keep the ``keys`` of sets that meet at enough prefix tokens, from a row per meeting with set sizes n and n1.
 
@@ -148,7 +122,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     Equal sets are one class from the start. Classes that meet at a prefix shingle are
     first compared with the most usual text there; a second search covers every remaining
     pair of classes that are not connected yet, so copies of one text cost links in
-    proportion to their number and no link between groups is lost. Sets and shingles are
+    proportion to their number and no link between groups is lost. Where many classes meet,
+    that search compares their differences from what most of them share instead of all pairs. Sets and shingles are
     compared by 64-bit hashes.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -171,30 +146,29 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     headed = known.join(heads, "token").select("set_key", "n", F.col("head.set_key").alias("k1"), F.col("head.n").alias("n1"))
     pair = [F.least("set_key", "k1").alias("a"), F.greatest("set_key", "k1").alias("b")]
     direct = stored(_enough(headed.where("set_key <> k1"), pair, percent), "pairs")
-    links = stored(_similar(direct, classes, docs, size, orders), "links")
+    links = stored(confirmed(direct, classes, docs, size, percent, orders.meet), "links")
 
     grouped = components(links)
     labelled = shared.join(grouped.withColumnRenamed("node", "set_key"), "set_key", "left").select(
         "token", "n", "set_key", F.coalesce("label", "set_key").alias("label")
     )
     main = labelled.groupBy("token", "label").count().groupBy("token").agg(
-        F.max_by("label", F.struct("count", "label")).alias("main"), F.count(F.lit(1)).alias("labels")
+        F.max_by("label", F.struct("count", "label")).alias("main"), F.count(F.lit(1)).alias("labels"), F.sum("count").alias("sets")
     )
-    mixed = stored(labelled.join(main.where("labels > 1").drop("labels"), "token"), "mixed")
+    everyone = stored(labelled.join(main.where("labels > 1").drop("labels"), "token"), "mixed")
+    crowded = everyone.where(F.col("sets") > CROWD).join(heads, "token").select(F.col("head.set_key").alias("hub"), "set_key", "label")
+    around, beside = pairs_around_hubs(stored(crowded.distinct(), "spokes"), classes, docs, size, percent)
+    mixed = everyone.where(F.col("sets") <= CROWD)
     apart = mixed.where("label <> main").select("token", F.col("n").alias("n1"), F.col("set_key").alias("k1"), F.col("label").alias("label1"))
     # Leave out sizes of which no set can meet a text often enough, before pairs are made.
     sizes = mixed.select("token", "n").distinct()
     everywhere = mixed.select("token", F.col("n").alias("n1"), F.col("set_key").alias("k1")).join(apart.select("k1").distinct(), "k1", "left_semi")
     possible = _enough(everywhere.join(sizes, "token"), [F.col("k1"), F.col("n")], percent)
     meetings = mixed.join(apart.join(possible, "k1"), ["token", "n"]).where("label <> label1 and (label = main or set_key < k1)")
-    rest = _enough(meetings, pair, percent).join(direct, ["a", "b"], "left_anti")
-    more = stored(_similar(stored(rest, "pairs"), classes, docs, size, orders), "links")
-    joined = components(grouped.select(F.col("node").alias("u"), F.col("label").alias("v")).union(more))
-
-    members = classes.join(joined.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
-    smallest = members.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    found = members.join(smallest, "label").select("set_key", "component_id")
-    return sets.join(found, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    rest = _enough(meetings, pair, percent).union(beside).distinct().join(direct, ["a", "b"], "left_anti")
+    more = stored(confirmed(stored(rest, "pairs"), classes, docs, size, percent, orders.meet), "links")
+    joined = components(grouped.select(F.col("node").alias("u"), F.col("label").alias("v")).union(more).union(around))
+    return grouped_rows(sets, classes, joined)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,6 +177,21 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-equal ones, once."""
-    groups = similar_groups(docs).where("doc_id = component_id or doc_id is null").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of every group of near-equal ones.
+
+    Null ids count as larger than all others. Of rows equal in id and text one stays; rows
+    that share only the id, and texts without words, are documents of their own. An empty
+    table stays empty, and all columns are kept.
+    """
+    rows, key = keyed(docs)
+    groups = similar_groups(rows.select(F.col(key).alias("doc_id"), "text")).groupBy("doc_id").agg(
+        F.first("component_id").alias("component_id"), F.count(F.lit(1)).alias("times")
+    )
+    ids = rows.select(F.col(key).alias("doc_id"), F.col("doc_id").cast("long").alias("id"))
+    best = F.min(F.struct(F.col("id").isNull(), "id", "doc_id"))["doc_id"].alias(key)
+    kept = stored(groups.join(ids, "doc_id").groupBy("component_id").agg(best), "kept")
+    repeated = stored(groups.where("times > 1").select(F.col("doc_id").alias(key)).join(kept, key), "repeated")
+    if repeated.isEmpty():
+        return rows.join(kept, key, "left_semi").drop(key)
+    once = rows.join(kept.join(repeated, key, "left_anti"), key, "left_semi")
+    return once.union(rows.join(repeated, key, "left_semi").dropDuplicates([key])).drop(key)

@@ -162,8 +162,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array(model.predict(batch.column(1)), pa.float64())], ["doc_id", "score"])
+        for whole in batches:
+            for batch in W.parts(whole, 1):
+                yield pa.record_batch([batch.column(0), pa.array(model.predict(batch.column(1)), pa.float64())], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(read, "doc_id long, score double")
 
@@ -176,7 +177,16 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that score 0.5 or more."""
-    model = learn_toxicity(docs, table(spark, folder, "labels"))
-    toxic = score_toxicity(docs, model).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti")
+    """Drop the documents that score 0.5 or more.
+
+    Each row is judged by its own text, so null and repeated ids need no care. An empty
+    table stays empty, and all columns are kept.
+    """
+    model, text = learn_toxicity(docs, table(spark, folder, "labels")), docs.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in W.parts(whole, text):
+                yield batch.filter(pa.array(model.predict(batch.column(text)) < 0.5))
+
+    return docs.mapInArrow(clean, docs.schema)
