@@ -15,7 +15,7 @@ from panelkit.llm.storage import stored, table
 #: Phrases do not reach over these characters.
 BREAKS = b".,;:!?\n\v\f\r"
 #: Bytes of text counted together before rows leave a task.
-TOGETHER = 16 << 20
+TOGETHER = 8 << 20
 
 
 def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -23,30 +23,25 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     data, offsets = W.text_buffers(batch.column(1))
     hashes, starts, ends, bounds = W.hash_words(data, offsets, b" \t" + BREAKS)
     langs, _, _, of = W.hash_words(*W.text_buffers(pa.array([f"<{v.encode().hex()}>" for v in batch.column(0).to_pylist()])), b"")
-    text = np.repeat(np.arange(len(batch)), np.diff(bounds))
-    numbers = W.mix(hashes + langs[of[:-1]][text]) | np.uint64(1)
+    numbers = W.mix(hashes + np.repeat(langs[of[:-1]], np.diff(bounds))) | np.uint64(1)
     breaks = np.zeros(256, bool)
     breaks[list(BREAKS)] = True
-    at = np.flatnonzero(breaks[data])
-    follows = np.zeros(len(numbers), bool)
-    follows[:-1] = (text[1:] == text[:-1]) & (np.searchsorted(at, ends[:-1]) == np.searchsorted(at, starts[1:]))
-    return numbers, follows, starts, ends
+    follows = np.ones(len(numbers) + 1, bool)
+    follows[np.searchsorted(starts, np.flatnonzero(breaks[data])) - 1] = False
+    follows[bounds[1:] - 1] = False
+    return numbers, follows[:-1], starts, ends
 
 
 def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in W.parts(whole, 1, TOGETHER):
-            first, follows, _, _ = _words(batch)
+            first, follows = _words(batch)[:2]
             second, third = np.zeros_like(first), np.zeros_like(first)
             second[:-1] = np.where(follows[:-1], first[1:], 0)
             third[:-2] = np.where(follows[:-2] & follows[1:-1], first[2:], 0)
-            order = np.lexsort((third, second, first))
-            columns = [c[order] for c in (first, second, third)]
-            new = np.ones(len(order), bool)
-            new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
-            at = np.flatnonzero(new)
-            counts = np.diff(np.append(at, len(order)))
-            yield pa.record_batch([*[pa.array(c[at].view(np.int64)) for c in columns], pa.array(counts, pa.int64())], ["w1", "w2", "w3", "n"])
+            window = W.mix(first * np.uint64(3) + W.mix(second * np.uint64(5) + W.mix(third)))
+            _, at, counts = np.unique(window, return_index=True, return_counts=True)
+            yield pa.record_batch([*[pa.array(c[at].view(np.int64)) for c in (first, second, third)], pa.array(counts, pa.int64())], ["w1", "w2", "w3", "n"])
 
 
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
