@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ from panelkit.llm.storage import keyed, stored, table
 
 #: Odd multipliers that give the token orders. Pairs are searched under the first and filtered under the others.
 ORDERS = (0x5851F42D4C957F2D, 0x27BB2EE687B0B0FD, 0x369DEA0F31A53F85, 0x106689D45497FDB5)
-#: Where more sets than this meet at a prefix shingle, they are compared by their differences from what they share.
+#: Where more near copies than this meet at a prefix shingle, they are compared by their differences from what they share.
 CROWD = 16
 
 
@@ -156,9 +157,17 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         F.max_by("label", F.struct("count", "label")).alias("main"), F.count(F.lit(1)).alias("labels"), F.sum("count").alias("sets")
     )
     everyone = stored(labelled.join(main.where("labels > 1").drop("labels"), "token"), "mixed")
-    crowded = everyone.where(F.col("sets") > CROWD).join(heads, "token").select(F.col("head.set_key").alias("hub"), "set_key", "label")
-    around, beside = pairs_around_hubs(stored(crowded.distinct(), "spokes"), classes, docs, size, percent)
-    mixed = everyone.where(F.col("sets") <= CROWD)
+    # Sets of similar size share a band, so that short texts are not described by a long one.
+    band = F.floor(F.log("n") / (1.001 * math.log(100 / percent)))
+    crowds = everyone.where(F.col("sets") > CROWD).select("token", "n", "set_key", "label", F.explode(F.array(band, band + 1)).alias("band")).join(usual, "set_key")
+    hubs = crowds.groupBy("token", "band").agg(F.max(F.struct("usual", "set_key"))["set_key"].alias("hub"))
+    crowds = stored(crowds.join(hubs, ["token", "band"]).select("token", "n", "hub", "set_key", "label"), "crowds")
+    # Copies of one text meet its hub at much of their prefix. Others only have a shingle in common, and few of their pairs meet twice.
+    met = crowds.groupBy("hub", "set_key").agg((400 * F.countDistinct("token") >= (100 - percent) * F.first("n")).alias("copy"))
+    copies = crowds.join(met, ["hub", "set_key"]).groupBy("token").agg(F.avg(F.col("copy").cast("int")).alias("share")).where("share >= 0.5").select("token")
+    copies = stored(copies, "copies")
+    around, beside = pairs_around_hubs(stored(crowds.join(copies, "token").select("hub", "set_key", "label").distinct(), "spokes"), classes, docs, size, percent)
+    mixed = everyone.join(copies, "token", "left_anti")
     apart = mixed.where("label <> main").select("token", F.col("n").alias("n1"), F.col("set_key").alias("k1"), F.col("label").alias("label1"))
     # Leave out sizes of which no set can meet a text often enough, before pairs are made.
     sizes = mixed.select("token", "n").distinct()
