@@ -20,7 +20,9 @@ ascending list of ids. Costs and values are integers (hundredths).
 
 from __future__ import annotations
 
+import functools
 import heapq
+import operator
 
 import numpy as np
 import pandas as pd
@@ -45,8 +47,20 @@ RESULT_FIELDS = [
 ]
 
 
+def possible_requests(candidates: DataFrame, requests: DataFrame, pool_cols: list[str]) -> DataFrame:
+    """Leave out requests that ask for more athletes of a role than their pool has."""
+    there = [F.count(F.when(F.col("role") == r, 1)).alias(f"_has_{q}") for r, q in zip(ROLES, QUOTA_COLS)]
+    enough = [F.col(q) <= F.col(f"_has_{q}") for q in QUOTA_COLS]
+    counts = candidates.groupBy(*pool_cols).agg(*there)
+    return requests.join(counts, pool_cols).where(functools.reduce(operator.and_, enough)).select(*requests.columns)
+
+
 def prune_candidates(candidates: DataFrame, requests: DataFrame, pool_cols: list[str]) -> DataFrame:
-    """Exact pruning in Spark (step 1). Returns pool_cols, entity_id, role, cost_cents, value_units."""
+    """Exact pruning in Spark (step 1), for requests that their pools can fill.
+
+    Returns pool_cols, entity_id, role, cost_cents, value_units, places (largest quota of the
+    role) and room (what one role can cost at most).
+    """
     limits = requests.groupBy(*pool_cols).agg(
         F.max("budget_cents").alias("_max_budget"), *[F.max(q).alias(f"_max_{q}") for q in QUOTA_COLS]
     )
@@ -63,7 +77,7 @@ def prune_candidates(candidates: DataFrame, requests: DataFrame, pool_cols: list
     w = Window.partitionBy(*pool_cols, "role", "cost_cents").orderBy(F.col("value_units").desc(), F.col("entity_id"))
     ranked = kept.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= F.lit(int(bound)))
     return ranked.where(F.col("_rank") <= F.col("_q")).select(
-        *pool_cols, "entity_id", "role", "cost_cents", "value_units"
+        *pool_cols, "entity_id", "role", "cost_cents", "value_units", F.col("_q").alias("places"), F.col("_max_budget").alias("room")
     )
 
 
@@ -142,11 +156,16 @@ def _combine(tables: dict, quotas: list[int], budget: int):
             return None
         best, sel = tables[r]
         parts.append((best[q, : budget + 1], sel[q, : budget + 1, :q]))
+    return merge_parts(parts, budget)
+
+
+def merge_parts(parts: list[tuple[np.ndarray, np.ndarray]], budget: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merge one (values by exact cost, sorted ids) pair per role into those of whole lineups."""
     if not parts:
         total = np.full(budget + 1, NEG, dtype=np.int64)
         total[0] = 0
         return total, np.zeros((budget + 1, 0), dtype=np.int64)
-    parts.sort(key=lambda p: -len(_frontier(p[0])))
+    parts = sorted(parts, key=lambda p: -len(_frontier(p[0])))
     total, ids = parts[0][0].copy(), parts[0][1].copy()
     for vals, sel in parts[1:]:
         new_total = np.full(budget + 1, NEG, dtype=np.int64)
@@ -247,7 +266,7 @@ def solve(candidates: DataFrame, requests: DataFrame, pool_cols: list[str]) -> D
     """
     reqs = requests.select(*pool_cols, *[F.col(q).cast("int").alias(q) for q in QUOTA_COLS],
                            F.col("budget_cents").cast("bigint")).distinct()
-    pruned = prune_candidates(candidates, reqs, pool_cols)
+    pruned = prune_candidates(candidates, possible_requests(candidates, reqs, pool_cols), pool_cols)
     pool_fields = [reqs.schema[c] for c in pool_cols]
     schema = T.StructType([*pool_fields, *[T.StructField(q, T.IntegerType()) for q in QUOTA_COLS],
                            T.StructField("budget_cents", T.LongType()), *RESULT_FIELDS])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.columns import hundredths, strip_spaces
 from panelkit.operators import selection as S
+from panelkit.operators.frontier import ANY_BUDGET, lineup_frontier, solve_by_frontier
 
 # Quotas implied by the number of defenders D of a D-M-A formation: (Zagueiro, Lateral).
 DEFENCE_SPLIT = {3: (3, 0), 4: (2, 2), 5: (3, 2)}
@@ -116,7 +117,7 @@ def _to_result(df: DataFrame) -> DataFrame:
 def pick_lineups(quotas: DataFrame, pool: DataFrame) -> DataFrame:
     """Exact best starters per scenario. Invalid scenarios: feasible null, no starters."""
     reqs = _valid_requests(quotas)
-    answers = S.solve(pool, reqs, POOL)
+    answers = solve_by_frontier(pool, reqs, POOL)
     keys = [*POOL, *S.QUOTA_COLS, "budget_cents"]
     solved = reqs.join(answers, keys, "left")
     valid = _to_result(solved).select("scenario_id", F.lit(True).alias("valid"), "feasible", "starters",
@@ -221,13 +222,31 @@ def lineups_by_objective(features: DataFrame, league_seasons: DataFrame) -> Data
         F.coalesce("starters", F.array().cast("array<bigint>")).alias("starters"), "total_cost", "total_value")
 
 
+def current_frontier(pool: DataFrame, league_seasons: DataFrame) -> DataFrame:
+    """Every lineup worth buying at some budget, per open league-season, standard formation and objective.
+
+    A lineup is left out if another one costs no more and is worth at least as much; of
+    equal ones the smallest ascending ids stay. Value rises strictly with cost, so the dearest row within
+    a budget is its best lineup. Without a possible lineup there are no rows.
+    """
+    formations, objectives = (F.array(*[F.lit(v) for v in values]) for values in (ALL_FORMATIONS, REQUESTED))
+    asked = (
+        league_seasons.where(F.col("current_period").isNotNull()).select("league_id", "season", F.col("current_period").alias("period"))
+        .select("*", F.explode(formations).alias("formation")).select("*", F.explode(objectives).alias("objective"))
+        .withColumns(quota_columns(F.col("formation"))).withColumn("budget_cents", F.lit(ANY_BUDGET))
+    )
+    keys = [*POOL, *S.QUOTA_COLS]
+    return lineup_frontier(pool, asked, POOL).join(asked.select(*keys, "formation"), keys).select(
+        "league_id", "season", "formation", "objective", "cost_cents", "value_units", "starters")
+
+
 def lineups_budget_sweep(quotas: DataFrame, pool: DataFrame) -> DataFrame:
     """Best value for budgets 80..200 (step 5) per league-season, formation and objective requested."""
     combos = quotas.where("valid").select("league_id", "season", F.col("as_of_period").alias("period"), "formation",
                                           "objective", *S.QUOTA_COLS).distinct()
     budgets = F.array(*[F.lit(b) for b in SWEEP_BUDGETS])
     reqs = combos.select("*", F.explode(budgets).alias("budget")).withColumn("budget_cents", budget_cents(F.col("budget")))
-    answers = S.solve(pool, reqs, POOL)
+    answers = solve_by_frontier(pool, reqs, POOL)
     out = reqs.join(answers, [*POOL, *S.QUOTA_COLS, "budget_cents"], "left")
     return _to_result(out).select("league_id", "season", "formation", "objective", "budget", "feasible",
                                   F.col("total_value").alias("best_value"), F.col("total_cost").alias("best_cost"))
@@ -239,7 +258,7 @@ def lineups_all_formations(quotas: DataFrame, pool: DataFrame) -> DataFrame:
     forms = F.array(*[F.lit(f) for f in ALL_FORMATIONS])
     expanded = base.select("*", F.explode(forms).alias("formation"))
     expanded = expanded.withColumns(quota_columns(F.col("formation"))).drop("formation_ok")
-    answers = S.solve(pool, expanded, POOL)
+    answers = solve_by_frontier(pool, expanded, POOL)
     solved = _to_result(expanded.join(answers, [*POOL, *S.QUOTA_COLS, "budget_cents"], "left"))
     best = solved.where(F.col("feasible")).groupBy("scenario_id").agg(
         F.min(F.struct((-F.col("total_value_units")).alias("v"), F.col("total_cost_cents").alias("c"),

@@ -74,6 +74,12 @@ def pick_lineups_job(spark: SparkSession, folder: str) -> DataFrame:
     return store.replace("lineups", job.lineups)
 
 
+def lineup_frontier_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every lineup worth buying at some budget, so that later budgets are lookups; return the table."""
+    job, store = Job.from_folder(spark, folder), _store(spark, folder)
+    return store.replace("lineup_frontier", LU.current_frontier(job.pool, job.landing.league_seasons), ["league_id", "season"])
+
+
 # ---------------------------------------------------------------- end to end
 
 def run_pipeline(spark: SparkSession, landing: Landing, store: Store) -> DataFrame:
