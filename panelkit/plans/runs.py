@@ -63,7 +63,7 @@ def forecast_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     job, store = Job.from_folder(spark, folder), _store(spark, folder)
     snap = FC.forecast_snapshot(job.all_features, job.landing.league_seasons, job.points, job.prices)
     seasons = FC.open_seasons(job.landing.league_seasons).withColumnRenamed("current_period", "as_of")
-    written = store.write_versions("forecast_snapshot", snap.join(seasons, FC.GROUP), ["league_id", "season", "as_of"])
+    written = store.write_versions("forecast_snapshot", snap.join(seasons, FC.GROUP), ["league_id", "season", "as_of"], seasons)
     return written.join(seasons, [*FC.GROUP, "as_of"], "left_semi").drop("as_of")
 
 
@@ -106,7 +106,7 @@ def run_pipeline(spark: SparkSession, landing: Landing, store: Store) -> DataFra
     job.__dict__["prices"] = prices
     seasons = FC.open_seasons(landing.league_seasons).withColumnRenamed("current_period", "as_of")
     snap = FC.forecast_snapshot(job.all_features, landing.league_seasons, points, prices).join(seasons, FC.GROUP)
-    store.write_versions("forecast_snapshot", snap, ["league_id", "season", "as_of"])
+    store.write_versions("forecast_snapshot", snap, ["league_id", "season", "as_of"], seasons)
     quotas = store.replace("scenario_quotas", job.quotas)
     job.__dict__["quotas"] = quotas
     pool = store.replace("candidate_pool", job.pool)
@@ -130,7 +130,7 @@ def write_panel_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     job, store = Job.from_folder(spark, folder), _store(spark, folder)
     seasons = FC.open_seasons(job.landing.league_seasons).withColumnRenamed("current_period", "as_of")
     rows = job.history.join(seasons, FC.GROUP)
-    return store.write_versions("panel_snapshots", rows, ["league_id", "season", "as_of"])
+    return store.write_versions("panel_snapshots", rows, ["league_id", "season", "as_of"], seasons)
 
 
 def read_panel_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,8 +157,8 @@ def merge_histories(store: Store, landing: Landing, batch: DataFrame, codes: lis
 
     An athlete-season is rebuilt only when the batch holds an accepted payload
     fetched later than the one the panel used; older or repeated fetches change
-    nothing, so merging the same batch twice is a no-op. Only the (league,
-    season) partitions holding a changed athlete-season are rewritten.
+    nothing, so merging the same batch twice is a no-op. The rows of changed
+    athlete-seasons are added as a layer; no stored file is rewritten.
     """
     fresh = latest_sources(batch).withColumnRenamed("fetched_at", "_new")
     stored = store.read(sources).withColumnRenamed("fetched_at", "_old")
@@ -169,13 +169,8 @@ def merge_histories(store: Store, landing: Landing, batch: DataFrame, codes: lis
         return store.read(panel)
     wanted = batch.join(changed.select(*KEY, "fetched_at"), [*KEY, "fetched_at"], "left_semi")
     rebuilt = I.entity_history(landing.replace(history_payloads=wanted), codes, dimension)
-    parts = changed.select("league_id", "season").distinct()
-    current = store.read(panel).join(parts, ["league_id", "season"], "left_semi")
-    merged = current.join(changed.select(*KEY), KEY, "left_anti").unionByName(rebuilt)
-    staged = store.replace("_merge/panel_part", merged)
-    store.write_versions(panel, staged, ["league_id", "season"])
+    store.merge(panel, rebuilt, changed, KEY)
     store.upsert(sources, changed, KEY)
-    store.discard("_merge/panel_part")
     store.discard("_merge/changed")
     return store.read(panel)
 

@@ -1,4 +1,4 @@
-"""Written tables: atomic replace, versioned partitions, appends and keyed upserts.
+"""Written tables: atomic replace, versioned partitions, appends, merges and keyed upserts.
 
 Tables live under a root folder on the shared file system (by default below
 ``spark.checkpoint.dir``). Every replacement of a table is written to a folder of its
@@ -6,22 +6,31 @@ own. It takes effect when a small numbered file that names the folder is renamed
 the table's ``_versions/``; the greatest number counts. So readers and restarted jobs
 see either the old or the new complete table, wherever a job stops, and running
 queries keep the files they read. Replaced folders are kept; retention is left to the
-operator. Tables partitioned by version columns are written with dynamic partition
-overwrite, so a rerun replaces exactly the versions it writes.
+operator.
+
+A version file can also name several folders. Tables partitioned by version columns list
+the folder of each partition, so a run puts all its partitions in place, and removes those it
+no longer has rows for, in one step. Merged tables list layers: the first holds the whole table, and each later one the rows
+of some groups together with an index of those groups. Readers take each group from the last layer that has it.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.session import shared_dir
 
+#: Merged batches after which a table is written anew.
+MOST_LAYERS = 12
+
 
 class Store:
     def __init__(self, spark: SparkSession, root: str):
@@ -59,8 +68,8 @@ class Store:
         found = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
         return sorted(f for f in found if f.endswith(".json"))
 
-    def _publish(self, name: str, folder: str, schema: T.StructType) -> None:
-        """Make a completely written folder the table's current version, in one rename.
+    def _publish(self, name: str, schema: T.StructType, **content) -> None:
+        """Make completely written folders the table's current version, in one rename.
 
         The schema is kept with it, so an empty table still reads back.
         """
@@ -70,13 +79,13 @@ class Store:
         fs, p = self._fs(draft)
         out = fs.create(p, True)
         try:
-            out.write(bytearray(json.dumps({"folder": folder, "schema": schema.jsonValue()}).encode("utf-8")))
+            out.write(bytearray(json.dumps({**content, "schema": schema.jsonValue()}).encode("utf-8")))
         finally:
             out.close()
         self._rename(draft, f"{self.path(name)}/_versions/{number:012d}.json")
 
-    def _current(self, name: str) -> tuple[str, T.StructType]:
-        """Folder and schema of the table's current version."""
+    def _current(self, name: str) -> dict:
+        """The table's current version: its schema, and its folder, partitions or layers."""
         versions = self._versions(name)
         if not versions:
             raise FileNotFoundError(f"no finished table {name} under {self.root}")
@@ -87,7 +96,23 @@ class Store:
         finally:
             stream.close()
         version = json.loads(text)
-        return f"{self.path(name)}/{version['folder']}", T.StructType.fromJson(version["schema"])
+        return {**version, "schema": T.StructType.fromJson(version["schema"])}
+
+    def _write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write a folder of its own. Partitioned ones are named like a partition, so that one scan can read several."""
+        folder = f"{'run=' if partition_by else 'v-'}{uuid.uuid4().hex}"
+        writer = df.write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path(name)}/{folder}")
+        self._made.setdefault(name, []).append(folder)
+        return folder
+
+    def _partitions(self, name: str, folder: str, depth: int) -> dict[str, str]:
+        """The partitions in a folder, and the folder for each."""
+        fs, p = self._fs(f"{self.path(name)}/{folder}" + "/*=*" * depth)
+        found = [f.getPath().toString() for f in fs.globStatus(p) or []]
+        return {"/".join(path.split("/")[-depth:]): folder for path in found}
 
     def complete(self, name: str) -> bool:
         """True once a write of the table has finished."""
@@ -99,23 +124,41 @@ class Store:
 
         ``df`` may read the table that it replaces.
         """
-        folder = f"v-{uuid.uuid4().hex}"
-        writer = df.write
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path(name)}/{folder}")
-        self._made.setdefault(name, []).append(folder)
-        self._publish(name, folder, df.schema)
+        self._publish(name, df.schema, folder=self._write(name, df, partition_by))
+        return self.read(name)
+
+    def write_versions(self, name: str, df: DataFrame, partition_by: list[str], runs: DataFrame | None = None) -> DataFrame:
+        """Put the partitions (versions) of ``df`` in place of stored ones; files of others are not touched.
+
+        ``runs`` lists the versions that ``df`` was computed for. Those without rows become
+        empty. Version columns are numbers or plain names.
+        """
+        old = {}
+        if self.complete(name):
+            version = self._current(name)
+            old = version["partitions"] if "partitions" in version else self._partitions(name, version["folder"], len(partition_by))
+        if runs is not None:
+            for row in runs.select(*partition_by).distinct().toLocalIterator():
+                old.pop("/".join(f"{c}={row[c]}" for c in partition_by), None)
+        new = self._partitions(name, self._write(name, df, partition_by), len(partition_by))
+        self._publish(name, df.schema, partitions={**old, **new})
         return self.read(name)
 
-    def write_versions(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
-        """Overwrite only the partitions (versions) present in ``df``; files of others are not touched."""
+    def merge(self, name: str, rows: DataFrame, groups: DataFrame, key: list[str]) -> DataFrame:
+        """Replace all stored rows of ``groups`` by ``rows``; stored files stay as they are.
+
+        ``groups`` has the columns ``key``. A batch costs what it holds, however large the
+        table is. Every ``MOST_LAYERS`` merges the table is written anew, so reads stay short.
+        """
         if not self.complete(name):
-            return self.replace(name, df, partition_by)
-        folder, schema = self._current(name)
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(folder)
-        if df.schema != schema:
-            self._publish(name, os.path.basename(folder), df.schema)
+            return self.replace(name, rows)
+        version = self._current(name)
+        layers = version.get("layers") or [{"rows": version["folder"]}]
+        if len(layers) > MOST_LAYERS:
+            self.replace(name, self.read(name))
+            layers = [{"rows": self._current(name)["folder"]}]
+        layer = {"rows": self._write(name, rows), "groups": self._write(name, groups.select(*key).distinct())}
+        self._publish(name, rows.select(*version["schema"].fieldNames()).schema, layers=[*layers, layer], key=key)
         return self.read(name)
 
     def append_new(self, name: str, df: DataFrame, key: list[str]) -> None:
@@ -128,7 +171,7 @@ class Store:
             return
         fresh = df.join(self.read(name).select(*key), key, "left_anti")
         if not fresh.isEmpty():
-            fresh.write.mode("append").parquet(self._current(name)[0])
+            fresh.write.mode("append").parquet(f"{self.path(name)}/{self._current(name)['folder']}")
 
     def upsert(self, name: str, df: DataFrame, key: list[str]) -> DataFrame:
         """Keyed merge: rows of ``df`` replace stored rows of the same key, others are kept."""
@@ -143,6 +186,21 @@ class Store:
             fs.delete(p, True)
 
     def read(self, name: str) -> DataFrame:
-        folder, schema = self._current(name)
+        version = self._current(name)
+        schema, root = version["schema"], self.path(name)
         # Partition columns come back last from the reader; restore the written order.
-        return self.spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
+        scan = lambda folder, kind=schema: self.spark.read.schema(kind).parquet(f"{root}/{folder}").select(*kind.fieldNames())
+        if "folder" in version:
+            return scan(version["folder"])
+        if "partitions" in version:
+            paths = [f"{root}/{folder}/{partition}" for partition, folder in version["partitions"].items()]
+            if not paths:
+                return self.spark.createDataFrame([], schema)
+            return self.spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.fieldNames())
+        first, *later = version["layers"]
+        key = T.StructType([schema[c] for c in version["key"]])
+        index = [scan(layer["groups"], key).withColumn("_layer", F.lit(k)) for k, layer in enumerate(later)]
+        latest = functools.reduce(DataFrame.union, index).groupBy(*version["key"]).agg(F.max("_layer").alias("_layer"))
+        rows = functools.reduce(DataFrame.union, [scan(layer["rows"]).withColumn("_layer", F.lit(k)) for k, layer in enumerate(later)])
+        changed = rows.join(latest, [*version["key"], "_layer"], "left_semi").select(*schema.fieldNames())
+        return scan(first["rows"]).join(latest, version["key"], "left_anti").union(changed)

@@ -78,3 +78,27 @@ def test_upsert_and_discard(spark, store):
     store.replace("staged", spark.range(2))
     store.discard("staged")
     assert not _files(store, "staged")
+
+
+def test_versions_of_a_run_without_rows_become_empty(spark, store):
+    rows = spark.createDataFrame([(1, 1, 7), (2, 1, 7), (3, 2, 7), (4, 2, 6)], "id long, league int, as_of int")
+    runs = spark.createDataFrame([(1, 7), (2, 7)], "league int, as_of int")
+    store.write_versions("t", rows, ["league", "as_of"], runs)
+    before = store.read("t")
+    left = store.write_versions("t", rows.where("id = 1"), ["league", "as_of"], runs)
+    assert sorted(map(tuple, left.collect())) == [(1, 1, 7), (4, 2, 6)]
+    assert _ids(before) == [1, 2, 3, 4]  # a running query keeps its version
+    assert store.write_versions("t", rows.limit(0), ["league", "as_of"], rows).count() == 0
+
+
+def test_merges_replace_whole_groups_and_no_file(spark, store, monkeypatch):
+    monkeypatch.setattr("panelkit.sources.store.MOST_LAYERS", 3)
+    table = lambda rows: spark.createDataFrame(rows, "k long, id long")
+    expected = {k: [k, k + 100] for k in range(5)}
+    store.replace("t", table([(k, i) for k, ids in expected.items() for i in ids]))
+    old = _files(store, "t")
+    for step, (group, ids) in enumerate([(1, [7]), (2, []), (1, [8, 9]), (9, [1]), (2, [5]), (1, [])]):
+        expected[group] = ids
+        merged = store.merge("t", table([(group, i) for i in ids]), table([(group, 0)]), ["k"])
+        assert sorted(map(tuple, merged.collect())) == sorted((k, i) for k, ids in expected.items() for i in ids), step
+    assert old.items() <= _files(store, "t").items()
