@@ -69,8 +69,11 @@ class Curves:
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return flat.reshape(len(column), -1) if len(column) else np.zeros((0, 1))
+    if not len(column):
+        return np.zeros((0, 1))
+    points = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    # Scaling by powers of two changes no cosine, and keeps squares of extreme lengths finite.
+    return np.ldexp(points, -np.frexp(np.abs(points).max(axis=1))[1][:, None])
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
@@ -86,7 +89,7 @@ def nearest(vectors: DataFrame, queries: str, k: int = 5, curves: int = 8, dims:
     empty, zero, of another length than most, or hold null or non-finite values take no part.
     Rows that repeat an id count as one candidate, and an empty table gives an empty result.
 
-    Each curve is cut into ``ranges`` of equal size. A query looks at its own range and at
+    Each curve is cut into ``ranges`` of equal size, fewer where they would hold under 64 vectors. A query looks at its own range and at
     ``reach`` neighbours on either side on every curve, and the best of all are merged.
     Evenly spread vectors in many dimensions have no close neighbours, so finding the
     nearest takes the wide windows set here; clustered vectors need far less. Equal vectors
@@ -119,6 +122,7 @@ def nearest(vectors: DataFrame, queries: str, k: int = 5, curves: int = 8, dims:
     asking = usable.where(queries).select(F.col("vec_id").alias("query_id"), "embedding")
     sought = asking.select("embedding").distinct().mapInArrow(add_keys, "embedding array<double>, curve_keys array<double>")
     sought = stored(sought.withColumn("search", F.monotonically_increasing_id()), "sought")
+    ranges = max(2, min(ranges, total // 64))
     cuts = [b / ranges for b in range(1, ranges)]
     edges = keyed.agg(*[F.percentile_approx(F.col("curve_keys")[c], cuts, 10_000) for c in range(curves)]).first()
     # Ranges are dealt out in pieces, so that no task holds more than some ten thousand vectors.

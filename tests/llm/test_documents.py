@@ -162,6 +162,20 @@ def test_neighbours_of_clustered_vectors(spark):
     assert nearest(table.limit(0), "vec_id % 50 = 0").count() == 0
 
 
+@pytest.mark.parametrize("count", [1, 4, 20])
+def test_neighbours_in_tiny_tables_and_of_any_length(spark, count):
+    rng = np.random.default_rng(count)
+    points = rng.normal(size=(count, 5))
+    scales = np.array([1e-200, 1.0, 1e200, 3.0])[np.arange(count) % 4]
+    table = spark.createDataFrame([(k, (p * s).tolist()) for k, (p, s) in enumerate(zip(points, scales, strict=True))], "vec_id long, embedding array<double>")
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    expected = []
+    for query in range(count):
+        scores = unit @ unit[query]
+        expected += [(query, rank, int(k), pytest.approx(scores[k])) for rank, k in enumerate([k for k in np.argsort(-scores) if k != query][:5], 1)]
+    assert sorted(map(tuple, nearest(table, "true").collect())) == expected
+
+
 @pytest.mark.parametrize("noise", [0.0, 1e-7])
 def test_neighbours_when_a_third_of_all_vectors_are_equal_or_nearly(spark, noise):
     rng = np.random.default_rng(4)
