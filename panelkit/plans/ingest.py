@@ -266,11 +266,11 @@ def widen_counters(history_payloads: DataFrame, codes: list[str] | None = None,
                    rule_codes: list[str] | None = None) -> DataFrame:
     """Sparse counter maps to one raw count column ``n_<code>`` per code (0 when absent).
 
-    Without ``codes``, the codes of the payloads are used, ordered like the panel's
+    Without ``codes``, the codes of the newest payloads are used, ordered like the panel's
     counter columns (``rule_codes`` only decide that order).
     """
     if codes is None:
-        found = payload_codes(history_payloads)
+        found = discover_codes(P.latest_history_docs(history_payloads).select(F.explode("doc.rodadas.scouts").alias("scouts")))
         codes = [c for c in order_codes(rule_codes or [], found) if c in set(found)]
     entries = _latest_round_entries(history_payloads)
     return entries.select(
