@@ -41,6 +41,9 @@ def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             third[:-2] = np.where(follows[:-2] & follows[1:-1], first[2:], 0)
             window = W.mix(first * np.uint64(3) + W.mix(second * np.uint64(5) + W.mix(third)))
             _, at, counts = np.unique(window, return_index=True, return_counts=True)
+            # Windows with equal beginnings leave together, which compresses well on the way.
+            order = np.argsort(first[at] >> np.uint64(32) << np.uint64(32) | second[at] >> np.uint64(32))
+            at, counts = at[order], counts[order]
             yield pa.record_batch([*[pa.array(c[at].view(np.int64)) for c in (first, second, third)], pa.array(counts, pa.int64())], ["w1", "w2", "w3", "n"])
 
 
