@@ -1,25 +1,24 @@
-"""Least squares on Spark: sufficient statistics by shuffle, tiny solves per model.
+"""Least squares on Spark: orthogonal factors by shuffle, tiny solves per model.
 
 A model is fitted per group (for example per league-season) and, optionally,
 per training window that grows round by round. The design matrix never leaves
 the executors:
 
-1. ``moments``: training rows are brought together by group, and each task reduces
-   its rows to one null-aware moment vector per group (and period) in numpy.
+1. ``summaries``: training rows are brought together by group, and each task reduces
+   its rows to one small triangle per group (and period): the R of a QR factorisation.
    A large group is split over several tasks.
-2. ``fit_models``: one ``applyInPandas`` call per group adds up these vectors and
-   solves the centred normal equations.
-
-Nulls in a feature are replaced by its training mean (0 if it has none), and
-features constant over the training rows are dropped, exactly as if the
-imputed design matrix had been materialised: the moments carry, per pair of
-features, the cross sums over rows where one or both are missing.
+2. ``fit_models``: one ``applyInPandas`` call per group stacks these triangles, factors
+   them again, which gives the triangle of all rows, and solves the model from it.
+
+The normal equations are never formed, so inputs that nearly repeat each other keep
+their accuracy. Nulls in a feature are replaced by its training mean (0 if it has none),
+and features constant over the training rows are dropped, exactly as if the imputed design
+matrix had been materialised: a feature is factored as its values with 0 for null plus
+a column that marks the nulls, and imputing only adds multiples of one to the other.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -31,70 +30,55 @@ from panelkit.operators._shipping import ship_by_value
 ship_by_value(__name__)
 
 
-@dataclass(frozen=True)
-class Layout:
-    """Positions of the moment vector for p features."""
-
-    p: int
-
-    def slices(self) -> dict[str, tuple[int, int]]:
-        p, pos, out = self.p, 0, {}
-        for name, size in [("n", 1), ("cnt", p), ("s", p), ("mn", p), ("mx", p), ("P", p * p), ("A", p * p),
-                           ("B", p * p), ("xy", p), ("ynull", p), ("sy", 1), ("syy", 1), ("ymn", 1), ("ymx", 1)]:
-            out[name] = (pos, pos + size)
-            pos += size
-        return out
-
-    @property
-    def length(self) -> int:
-        return max(e for _, e in self.slices().values())
-
-    def kinds(self) -> np.ndarray:
-        """0 = summed, 1 = minimum, 2 = maximum, per position."""
-        k = np.zeros(self.length, dtype=np.int8)
-        sl = self.slices()
-        for name in ("mn", "ymn"):
-            k[sl[name][0]:sl[name][1]] = 1
-        for name in ("mx", "ymx"):
-            k[sl[name][0]:sl[name][1]] = 2
-        return k
-
-
-def _moments(x: np.ndarray, y: np.ndarray, layout: Layout) -> np.ndarray:
-    present = ~np.isnan(x)
-    x0 = np.where(present, x, 0.0)
-    m = present.astype(np.float64)
-    miss = 1.0 - m
-    with np.errstate(invalid="ignore"):
-        mn = np.where(present.any(axis=0), np.nanmin(np.where(present, x, np.inf), axis=0), np.inf)
-        mx = np.where(present.any(axis=0), np.nanmax(np.where(present, x, -np.inf), axis=0), -np.inf)
-    parts = [
-        np.array([len(y)], dtype=np.float64), m.sum(axis=0), x0.sum(axis=0), mn, mx,
-        # Symmetric products keep their upper half only: zeros compress well on the way.
-        np.triu(x0.T @ x0).ravel(), (x0.T @ miss).ravel(), np.triu(miss.T @ miss).ravel(),
-        x0.T @ y, miss.T @ y,
-        np.array([y.sum(), (y * y).sum(), y.min() if len(y) else np.inf, y.max() if len(y) else -np.inf]),
-    ]
-    out = np.concatenate(parts)
-    assert out.shape[0] == layout.length
-    return out
-
-
-def _join(a: np.ndarray, b: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-    """Moments of two sets of rows taken together."""
-    return np.where(kinds == 1, np.minimum(a, b), np.where(kinds == 2, np.maximum(a, b), a + b))
-
-
-def moments(rows: DataFrame, group_cols: list[str], features: list[str], label: str,
-            period_col: str | None = None) -> DataFrame:
-    """Moment vectors per group (and period, if named): group_cols, _period, stats.
+#: Singular values below this share of the largest one count as exact repetition of other inputs.
+REPEATED = 1e-10
+
+
+def _summary(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Rows, label range, then per feature the count, minimum and maximum of its values, then the triangle."""
+    missing = np.isnan(x)
+    columns = np.column_stack([np.ones(len(y)), np.where(missing, 0.0, x), missing, y])
+    return np.concatenate([
+        [len(y), y.min(), y.max()], (~missing).sum(axis=0),
+        np.where(missing, np.inf, x).min(axis=0), np.where(missing, -np.inf, x).max(axis=0), _triangle(columns),
+    ])
+
+
+def _triangle(columns: np.ndarray) -> np.ndarray:
+    """Upper triangle R of a QR factorisation, row by row, with rows of zeros where there are fewer rows than columns."""
+    width = columns.shape[1]
+    r = np.linalg.qr(columns, mode="r")
+    return np.vstack([r, np.zeros((width - len(r), width))])[np.triu_indices(width)]
+
+
+def _parts(v: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Counts, minima and maxima of the features, and the triangle as a matrix."""
+    width = 2 * p + 2
+    r = np.zeros((width, width))
+    r[np.triu_indices(width)] = v[3 + 3 * p:]
+    return v[3:3 + p], v[3 + p:3 + 2 * p], v[3 + 2 * p:3 + 3 * p], r
+
+
+def _join(a: np.ndarray | None, b: np.ndarray, p: int) -> np.ndarray:
+    """Summary of two sets of rows taken together."""
+    if a is None:
+        return b
+    (n1, lo1, hi1, r1), (n2, lo2, hi2, r2) = _parts(a, p), _parts(b, p)
+    return np.concatenate([
+        [a[0] + b[0], min(a[1], b[1]), max(a[2], b[2])], n1 + n2, np.minimum(lo1, lo2), np.maximum(hi1, hi2),
+        _triangle(np.vstack([r1, r2])),
+    ])
+
+
+def summaries(rows: DataFrame, group_cols: list[str], features: list[str], label: str,
+              period_col: str | None = None) -> DataFrame:
+    """Summaries of the rows per group (and period, if named): group_cols, _period, stats.
 
     ``rows`` must already be the training rows (label not null). They are brought together by
     group, where adaptive execution splits a large group over several tasks; each task sends
     one vector per group and period it holds, and keeps one in memory at a time.
     """
-    layout = Layout(len(features))
-    kinds = layout.kinds()
+    p = len(features)
     keys = [*group_cols, "_period"]
     period = F.col(period_col) if period_col else F.lit(0)
     slim = rows.select(*group_cols, period.cast("int").alias("_period"),
@@ -108,9 +92,9 @@ def moments(rows: DataFrame, group_cols: list[str], features: list[str], label:
         for pdf in batches:
             done = []
             for key, g in pdf.groupby(keys, dropna=False, sort=False):
-                vector = _moments(np.stack(g["x"].to_numpy()), g["y"].to_numpy(dtype=np.float64), layout)
+                vector = _summary(np.stack(g["x"].to_numpy()), g["y"].to_numpy(dtype=np.float64))
                 if key == last:
-                    total = _join(total, vector, kinds)
+                    total = _join(total, vector, p)
                     continue
                 if last is not None:
                     done.append((*last, total))
@@ -136,61 +120,40 @@ MODEL_SCHEMA_FIELDS = [
 ]
 
 
-def solve(v: np.ndarray, layout: Layout) -> dict:
-    """Least squares from one summed moment vector."""
-    sl = layout.slices()
-    p = layout.p
-
-    def get(name: str) -> np.ndarray:
-        return v[sl[name][0]:sl[name][1]]
-
-    n = get("n")[0]
-    if n <= 0:
+def solve(v: np.ndarray | None, p: int) -> dict:
+    """Least squares from the summary of all rows; among equal fits the one with the smallest scaled coefficients."""
+    if v is None:
         return {"n": 0, "intercept": None, "coef": None, "impute": None, "kept": None,
                 "fmin": None, "fmax": None, "ymin": None, "ymax": None}
-    cnt, s, mn, mx = get("cnt"), get("s"), get("mn"), get("mx")
-    P, A, B = get("P").reshape(p, p), get("A").reshape(p, p), get("B").reshape(p, p)
-    P, B = P + np.triu(P, 1).T, B + np.triu(B, 1).T
-    xy, ynull = get("xy"), get("ynull")
-    sy = get("sy")[0]
-    m = np.where(cnt > 0, s / np.where(cnt > 0, cnt, 1.0), 0.0)
-    st = s + (n - cnt) * m
-    Q = P + A * m[None, :] + A.T * m[:, None] + B * np.outer(m, m)
-    r = xy + m * ynull
-    mu, ybar = st / n, sy / n
+    cnt, mn, mx, r = _parts(v, p)
+    values, missing = r[:, 1:p + 1], r[:, p + 1:2 * p + 1]
+    # The first column is the intercept's, so the first row holds the sums and the others the centred columns.
+    impute = r[0, 0] * values[0] / np.maximum(cnt, 1)
+    x = values + missing * impute
     kept = (cnt > 0) & (mx > mn)
     coef = np.zeros(p)
     if kept.any():
-        k = np.flatnonzero(kept)
-        C = Q[np.ix_(k, k)] / n - np.outer(mu[k], mu[k])
-        c = r[k] / n - mu[k] * ybar
-        scale = 1.0 / (mx[k] - mn[k])
-        Cs = C * np.outer(scale, scale)
-        beta_s, *_ = np.linalg.lstsq(Cs, c * scale, rcond=1e-11)
-        coef[k] = beta_s * scale
-    intercept = ybar - float(coef @ mu)
-    fmin = np.where(cnt > 0, mn, 0.0)
-    fmax = np.where(cnt > 0, mx, 0.0)
-    return {"n": int(round(n)), "intercept": float(intercept), "coef": coef.tolist(), "impute": m.tolist(),
-            "kept": kept.tolist(), "fmin": fmin.tolist(), "fmax": fmax.tolist(),
-            "ymin": float(get("ymn")[0]), "ymax": float(get("ymx")[0])}
-
-
-def fit_models(moments: DataFrame, group_cols: list[str], n_features: int, target_col: str = "target",
+        span = mx[kept] - mn[kept]
+        scaled, *_ = np.linalg.lstsq(x[1:, kept] / span, r[1:, -1], rcond=REPEATED)
+        coef[kept] = scaled / span
+    intercept = (r[0, -1] - x[0] @ coef) / r[0, 0]
+    return {"n": int(v[0]), "intercept": float(intercept), "coef": coef.tolist(), "impute": impute.tolist(),
+            "kept": kept.tolist(), "fmin": np.where(cnt > 0, mn, 0.0).tolist(),
+            "fmax": np.where(cnt > 0, mx, 0.0).tolist(), "ymin": float(v[1]), "ymax": float(v[2])}
+
+
+def fit_models(summaries: DataFrame, group_cols: list[str], n_features: int, target_col: str = "target",
                targets: DataFrame | None = None) -> DataFrame:
-    """Solve one model per group from its moment vectors.
+    """Solve one model per group from its summaries.
 
     Without ``targets`` all of the group's rows are training data and one model per group
     is returned. With ``targets`` (group_cols + target_col rows), one model per target is
     fitted on periods strictly before the target.
     """
-    layout = Layout(n_features)
-    kinds = layout.kinds()
     walk = targets is not None
     extra = [T.StructField(target_col, T.IntegerType())] if walk else []
-    out_schema = T.StructType([*[moments.schema[c] for c in group_cols], *extra, *MODEL_SCHEMA_FIELDS])
-    nothing = np.where(kinds == 1, np.inf, np.where(kinds == 2, -np.inf, 0.0))
-    tagged = moments.withColumn("_target", F.lit(None).cast("int"))
+    out_schema = T.StructType([*[summaries.schema[c] for c in group_cols], *extra, *MODEL_SCHEMA_FIELDS])
+    tagged = summaries.withColumn("_target", F.lit(None).cast("int"))
     if walk:
         tagged = tagged.unionByName(targets.select(*group_cols, F.col(target_col).cast("int").alias("_target")),
                                     allowMissingColumns=True)
@@ -198,12 +161,12 @@ def fit_models(moments: DataFrame, group_cols: list[str], n_features: int, targe
     def per_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         given = pdf[pdf["_target"].isna()].sort_values("_period", kind="stable")
         vectors = list(zip(given["_period"], given["stats"]))
-        rows, total, used = [], nothing, 0
+        rows, total, used = [], None, 0
         for target in sorted(pdf["_target"].dropna().astype(int).unique().tolist()) if walk else [None]:
             while used < len(vectors) and (target is None or vectors[used][0] < target):
-                total = _join(total, np.asarray(vectors[used][1]), kinds)
+                total = _join(total, np.asarray(vectors[used][1]), n_features)
                 used += 1
-            found = solve(total, layout)
+            found = solve(total, n_features)
             rows.append({**dict(zip(group_cols, key)), **({target_col: target} if walk else {}), **found})
         return pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
 

@@ -34,7 +34,7 @@ def points_model(features: DataFrame, league_seasons: DataFrame,
     """
     names = [*FT.model_features(features), *(further or [])]
     train = FT.with_model_features(training_rows(features, league_seasons))
-    models = R.fit_models(R.moments(train, GROUP, names, "points"), GROUP, len(names))
+    models = R.fit_models(R.summaries(train, GROUP, names, "points"), GROUP, len(names))
     return models, names
 
 

@@ -1,4 +1,4 @@
-"""Least squares from distributed moments against numpy on the same rows."""
+"""Least squares from distributed factors against numpy on the same rows."""
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from panelkit.plans.context import Job
 def test_fixture_line(spark):
     train = spark.createDataFrame([(1, 0.0, 1.0, 1), (1, 1.0, 3.0, 2), (1, 2.0, 5.0, 2), (1, 3.0, 7.0, 3)],
                                   "g int, x double, y double, p int")
-    models = R.fit_models(R.moments(train, ["g"], ["x"], "y"), ["g"], 1).collect()[0]
+    models = R.fit_models(R.summaries(train, ["g"], ["x"], "y"), ["g"], 1).collect()[0]
     assert abs(models.intercept - 1.0) < 1e-9 and abs(models.coef[0] - 2.0) < 1e-9
     ev = spark.createDataFrame([(1, 4.0, 10.0), (1, 5.0, 10.5)], "g int, x double, y double")
     scored = ev.join(spark.createDataFrame([models]).select("g", "intercept", "coef", "impute"), "g")
@@ -24,7 +24,7 @@ def test_fixture_line(spark):
 def test_constant_feature_dropped_and_nulls_imputed(spark):
     rows = [(1, 7.0, None if i == 2 else float(i), 2.0 * i + 1.0, 1) for i in range(6)]
     df = spark.createDataFrame(rows, "g int, c double, x double, y double, p int")
-    m = R.fit_models(R.moments(df, ["g"], ["c", "x"], "y"), ["g"], 2).collect()[0]
+    m = R.fit_models(R.summaries(df, ["g"], ["c", "x"], "y"), ["g"], 2).collect()[0]
     assert m.kept == [False, True]
     # numpy on the imputed matrix
     x = np.array([r[2] for r in rows], dtype=float)
@@ -61,3 +61,25 @@ def test_points_model_matches_numpy(spark, sf001):
         mine = got.loc[[(lg, ss, e) for e in cur.entity_id]].to_numpy()
         assert np.allclose(mine, pred, atol=1e-6), (lg, ss)
     feats.unpersist()
+
+
+def test_inputs_that_nearly_repeat_each_other(spark):
+    rng = np.random.default_rng(5)
+    a = rng.uniform(0, 20, 2000)
+    b = a + 1e-5 * rng.normal(size=2000)
+    y = 3 + a + 1e5 * (b - a) + 0.1 * rng.normal(size=2000)
+    rows = [(1, float(p), float(q), None if i % 7 == 0 else 1.0 + i % 3, float(v)) for i, (p, q, v) in enumerate(zip(a, b, y))]
+    df = spark.createDataFrame(rows, "g int, a double, b double, c double, y double").repartition(5)
+    m = R.fit_models(R.summaries(df, ["g"], ["a", "b", "c"], "y"), ["g"], 3).first()
+    c = np.array([np.nan if r[3] is None else r[3] for r in rows])
+    X = np.column_stack([np.ones(2000), a, b, np.where(np.isnan(c), np.nanmean(c), c)])
+    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+    error = lambda k: np.mean((y - X @ k) ** 2)
+    assert error(np.array([m.intercept, *m.coef])) < error(beta) * (1 + 1e-6) < 0.011
+
+
+def test_repeated_inputs_share_their_weight(spark):
+    rows = [(1, float(i), 2.0 * i, 6.0 * i + 1) for i in range(9)]
+    df = spark.createDataFrame(rows, "g int, a double, b double, y double")
+    m = R.fit_models(R.summaries(df, ["g"], ["a", "b"], "y"), ["g"], 2).first()
+    assert np.allclose([m.intercept, *m.coef], [1.0, 3.0, 1.5])
