@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.columns import round_half_even_1
+from panelkit.operators import logistic
 from panelkit.operators import regression as R
+from panelkit.operators.windows import entity_window
 from panelkit.plans import features as FT
 
 GROUP = ["league_id", "season"]
 KEY = ["league_id", "season", "entity_id", "period"]
+STATUS_LEVELS = ["Provável", "Dúvida", "Suspenso", "Contundido"]  # indicators of the appearance model
+APPEARANCE_INPUTS = [*[f"status_{s}" for s in STATUS_LEVELS], *[f"role_{r}" for r in FT.ROLE_LEVELS], "recent_share"]
 
 
 def open_seasons(league_seasons: DataFrame) -> DataFrame:
@@ -240,3 +244,38 @@ def holdout_by_role(features: DataFrame, league_seasons: DataFrame) -> DataFrame
     roles = features.select(*KEY, "role")
     rows = preds.join(roles, KEY, "left")
     return rows.groupBy(*GROUP, "role").agg(*R.mse_r2(F.col("actual"), F.col("predicted")))
+
+
+def appearance_rows(features: DataFrame, league_seasons: DataFrame) -> DataFrame:
+    """Athlete rows of open seasons with the inputs of the appearance model: status and role as 0/1,
+    and the share of up to 3 earlier rows in which the athlete played (0 without any)."""
+    earlier = entity_window([*GROUP, "entity_id"]).rowsBetween(-FT.TRAILING_ROWS, -1)
+    rows = features.where(F.col("entity_id").isNotNull()).select(*KEY, "status", "role", "played").join(
+        open_seasons(league_seasons), GROUP)
+    indicators = [F.col(c).eqNullSafe(F.lit(v)).cast("double").alias(f"{c}_{v}")
+                  for c, levels in (("status", STATUS_LEVELS), ("role", FT.ROLE_LEVELS)) for v in levels]
+    share = F.avg(F.col("played").eqNullSafe(F.lit(1)).cast("double")).over(earlier)
+    return rows.select(*KEY, "current_period", "played", *indicators, F.coalesce(share, F.lit(0.0)).alias("recent_share"))
+
+
+def forecast_appearances(features: DataFrame, league_seasons: DataFrame, points: DataFrame) -> DataFrame:
+    """The chance that each athlete takes the field in the current round of an open season, and the
+    points to expect given that chance.
+
+    Each league-season has its own logistic model, fitted on all athlete rows of rounds 2..c-3,
+    played or not. Without such rows the chance is null.
+    """
+    rows = appearance_rows(features, league_seasons)
+    past = rows.where((F.col("period") >= 2) & (F.col("period") <= F.col("current_period") - 3) & F.col("played").isNotNull())
+    models = logistic.fit_logistic(past, GROUP, APPEARANCE_INPUTS, "played")
+    current = rows.where(F.col("period") == F.col("current_period")).join(models, GROUP, "left").join(points, KEY, "left")
+    chance = logistic.chance(APPEARANCE_INPUTS)
+    return current.select(*KEY, chance.alias("play_chance"), (chance * F.col("points_forecast")).alias("expected_points"))
+
+
+def recent_errors(features: DataFrame, league_seasons: DataFrame) -> DataFrame:
+    """Points minus their unrounded prediction for every athlete who played in the two rounds before the current one."""
+    models, names = points_model(features, league_seasons)
+    rows = FT.model_rows(features, league_seasons).where(F.col("split") == "eval")
+    scored = with_points_prediction(rows, models, names)
+    return scored.select(*KEY, "role", (F.col("points") - F.col("prediction")).alias("error")).where("error is not null")

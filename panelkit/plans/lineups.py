@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.columns import hundredths, strip_spaces
 from panelkit.operators import selection as S
+from panelkit.operators.draws import distributions, totals
 from panelkit.operators.frontier import ANY_BUDGET, lineup_frontier, solve_by_frontier
 
 # Quotas implied by the number of defenders D of a D-M-A formation: (Zagueiro, Lateral).
@@ -267,3 +268,26 @@ def lineups_all_formations(quotas: DataFrame, pool: DataFrame) -> DataFrame:
     return base.select("scenario_id").join(best, "scenario_id", "left").select(
         "scenario_id", F.col("_b.f").alias("best_formation"), F.col("_b.tv").alias("total_value"),
         F.col("_b.tc").alias("total_cost"))
+
+
+def lineup_points_range(lineups: DataFrame, quotas: DataFrame, points: DataFrame, errors: DataFrame) -> DataFrame:
+    """Expected points of every solved lineup and the range that they will likely fall in (p10, p50, p90).
+
+    Each starter scores its forecast plus one of the recent forecast errors of its role, all
+    equally likely. The sum of errors depends on the formation alone, so it is measured once per
+    league-season and formation and added to the forecasts of each lineup. A role without
+    recent errors leaves its lineups without a range.
+    """
+    season = ["league_id", "season"]
+    shape = [*season, *S.QUOTA_COLS]
+    solved = _valid_requests(quotas).join(lineups.where("feasible").select("scenario_id", "starters"), "scenario_id")
+    per_role = F.array(*[F.struct(F.lit(r).alias("role"), F.col(q).cast("int").alias("draws")) for r, q in zip(S.ROLES, S.QUOTA_COLS)])
+    parts = solved.select(*shape).distinct().select(*shape, F.inline(per_role)).where("draws > 0").join(
+        distributions(errors, [*season, "role"], "error"), [*season, "role"], "left").withColumnRenamed("role", "part")
+    ranges = totals(parts, shape, {"p10": 0.1, "p50": 0.5, "p90": 0.9})
+    starters = solved.select("scenario_id", *season, "period", F.explode("starters").alias("entity_id"))
+    forecasts = starters.join(points, [*season, "period", "entity_id"]).groupBy("scenario_id").agg(
+        F.sum("points_forecast").alias("_forecast"))
+    return solved.join(forecasts, "scenario_id").join(ranges, shape).select(
+        "scenario_id", *[(F.col("_forecast") + F.col(c)).alias(out)
+                         for c, out in (("mean", "expected"), ("p10", "p10"), ("p50", "p50"), ("p90", "p90"))])

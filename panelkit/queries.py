@@ -164,6 +164,12 @@ def forecast_prices(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder).prices
 
 
+def forecast_appearances(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each athlete is to take the field in the current round, and the points to expect."""
+    job = _job(spark, folder)
+    return FC.forecast_appearances(job.features, job.landing.league_seasons, job.points)
+
+
 def fit_points_ols(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
     return FC.fit_points_ols(job.features, job.landing.league_seasons)
@@ -259,6 +265,12 @@ def lineups_by_objective(spark: SparkSession, folder: str) -> DataFrame:
     return LU.lineups_by_objective(job.features, job.landing.league_seasons)
 
 
+def lineup_points_range(spark: SparkSession, folder: str) -> DataFrame:
+    """How many points each requested lineup may really score, judged by recent forecast errors."""
+    job = _job(spark, folder)
+    return LU.lineup_points_range(job.lineups, job.quotas, job.points, FC.recent_errors(job.features, job.landing.league_seasons))
+
+
 # ---------------------------------------------------------------- backtests
 
 def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
