@@ -203,4 +203,4 @@ class Store:
         latest = functools.reduce(DataFrame.union, index).groupBy(*version["key"]).agg(F.max("_layer").alias("_layer"))
         rows = functools.reduce(DataFrame.union, [scan(layer["rows"]).withColumn("_layer", F.lit(k)) for k, layer in enumerate(later)])
         changed = rows.join(latest, [*version["key"], "_layer"], "left_semi").select(*schema.fieldNames())
-        return scan(first["rows"]).join(latest, version["key"], "left_anti").union(changed)
+        return scan(first["rows"]).join(latest, version["key"], "left_anti").select(*schema.fieldNames()).union(changed)
