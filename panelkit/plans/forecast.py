@@ -51,9 +51,15 @@ def with_points_prediction(rows: DataFrame, models: DataFrame, names: list[str],
     return scored.withColumn(out, pred).drop("_model_n", "intercept", "coef", "impute")
 
 
-def forecast_points(features: DataFrame, league_seasons: DataFrame, further: list[str] | None = None) -> DataFrame:
-    """Unrounded points forecast for every athlete row at the current round of open seasons."""
-    models, names = points_model(features, league_seasons, further)
+def forecast_points(features: DataFrame, league_seasons: DataFrame, further: list[str] | None = None,
+                    models: DataFrame | None = None) -> DataFrame:
+    """Unrounded points forecast for every athlete row at the current round of open seasons.
+
+    ``models`` are fitted ones to use; without them, models are fitted to ``features``.
+    """
+    names = [*FT.model_features(features), *(further or [])]
+    if models is None:
+        models, names = points_model(features, league_seasons, further)
     current = features.join(open_seasons(league_seasons), GROUP).where(F.col("period") == F.col("current_period"))
     scored = with_points_prediction(current, models, names, out="points_forecast")
     return scored.select(*KEY, "points_forecast")
@@ -181,12 +187,17 @@ def training_rows_any(features: DataFrame, league_seasons: DataFrame) -> DataFra
     return rows.where((F.col("played") == 1) & (F.col("period") >= 2) & (F.col("period") <= F.col("current_period") - 3))
 
 
-def forecast_prices(features: DataFrame, league_seasons: DataFrame, points: DataFrame | None = None) -> DataFrame:
+def forecast_prices(features: DataFrame, league_seasons: DataFrame, points: DataFrame | None = None,
+                    model: DataFrame | None = None) -> DataFrame:
     """price_forecast = price_prev + intercept + slope * (points_forecast - mpv_prev) and
-    appreciation = price_forecast - price_mean, for current-round rows."""
+    appreciation = price_forecast - price_mean, for current-round rows.
+
+    ``model`` holds a fitted slope and intercept per league-season; without it, they are fitted to ``features``.
+    """
     if points is None:
         points = forecast_points(features, league_seasons)
-    model = price_model(features, league_seasons)
+    if model is None:
+        model = price_model(features, league_seasons)
     current = features.join(open_seasons(league_seasons), GROUP).where(F.col("period") == F.col("current_period"))
     rows = current.select(*KEY, "price_prev", "mpv_prev", "price_mean").join(points, KEY, "left").join(model, GROUP, "left")
     price = F.col("price_prev") + F.col("intercept") + F.col("slope") * (F.col("points_forecast") - F.col("mpv_prev"))
