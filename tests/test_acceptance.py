@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.columns import clean_number
 from panelkit.operators import selection as S
+from panelkit.plans import ingest as I
 from panelkit.sources import payloads as P
+from tests.helpers import landing
 
 NOW = dt.datetime(2026, 5, 1)
 ROUND = '{"rodada": 1, "scouts": {"G": 1}, "preco": {"open": 5}, "pontos": {"num": 8}}'
@@ -56,3 +58,27 @@ def test_negative_prices_and_impossible_quotas():
     assert found.loc[(2, 200), "starters"] == [1, 2] and found.loc[(2, 200), "total_cost_cents"] == 200
     assert found.loc[(1, -50), "starters"] == [1]
     assert not found.loc[(600, 10**9), "feasible"] and not found.loc[(1, -200), "feasible"]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_nested_objects_of_a_history(spark):
+    # Made-up bodies: a repeated code, and objects given as text or in a list.
+    bodies = ['{"rodadas": [{"rodada": 1, "scouts": {"G": 1, "A": 2, "G": 3}, "preco": {"open": 5.5}, "pontos": {"num": 8}}]}',
+              '{"rodadas": [{"rodada": 1, "scouts": "{\\"G\\": 1}", "preco": [{"open": 5.5}], "pontos": "8"}]}']
+    table = spark.createDataFrame([(1, 2026, k, NOW, NOW, 200, b) for k, b in enumerate(bodies)],
+                                  "league_id long, season int, entity_id long, fetched_at timestamp, landed_at timestamp, http_status int, body string")
+    typed, loose = [r["doc"]["rodadas"][0] for r in P.parse_histories(table).orderBy("entity_id").collect()]
+    assert (typed["scouts"], typed["preco"]["open"], typed["pontos"]["num"]) == ({"G": "3", "A": "2"}, "5.5", "8")
+    assert loose["scouts"] == {"G": "1"} and not any(loose[c] and loose[c][0] for c in ("preco", "pontos"))
+    # Whether a payload is accepted is decided before its counters are put in order.
+    assert "map_from_entries" not in _plan(P.history_rejects(table))
+
+
+def test_panel_expressions_do_not_grow_with_the_counter_codes(spark):
+    tables = landing(spark, histories=[(7, 200, {"rodadas": [{"rodada": 1, "scouts": {"G": 2, "X9": 4}}]})])
+    few, many = (I.entity_history(tables, ["G", *[f"X{k}" for k in range(n)]]) for n in (1, 30))
+    assert _plan(few).count("RLIKE") == _plan(many).count("RLIKE") > 0
+    assert many.where("period = 1").select("scout_G", "scout_X9", "scout_X1").first()[:] == (16.0, 4.0, 0.0)
