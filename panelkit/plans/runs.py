@@ -17,6 +17,7 @@ from panelkit.plans import forecast as FC
 from panelkit.plans import ingest as I
 from panelkit.plans import lineups as LU
 from panelkit.plans.context import Job
+from panelkit.session import materialize
 from panelkit.sources import payloads as P
 from panelkit.sources.store import Store
 from panelkit.sources.tables import Landing, load_landing
@@ -160,15 +161,15 @@ def merge_histories(store: Store, landing: Landing, batch: DataFrame, codes: lis
     nothing, so merging the same batch twice is a no-op. The rows of changed
     athlete-seasons are added as a layer; no stored file is rewritten.
     """
-    fresh = latest_sources(batch).withColumnRenamed("fetched_at", "_new")
+    latest = materialize(P.latest_history_docs(batch))
+    fresh = latest.select(*KEY, F.col("fetched_at").alias("_new"))
     stored = store.read(sources).withColumnRenamed("fetched_at", "_old")
     changed = fresh.join(stored, KEY, "left").where(F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
     changed = store.replace("_merge/changed", changed.select(*KEY, F.col("_new").alias("fetched_at")))
     if changed.isEmpty():
         store.discard("_merge/changed")
         return store.read(panel)
-    wanted = batch.join(changed.select(*KEY, "fetched_at"), [*KEY, "fetched_at"], "left_semi")
-    rebuilt = I.entity_history(landing.replace(history_payloads=wanted), codes, dimension)
+    rebuilt = I.entity_history(landing, codes, dimension, latest.join(changed, KEY, "left_semi"))
     store.merge(panel, rebuilt, changed, KEY)
     store.upsert(sources, changed, KEY)
     store.discard("_merge/changed")
