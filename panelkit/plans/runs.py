@@ -207,7 +207,7 @@ def restartable_ingest(spark: SparkSession, landing: Landing, store: Store, run_
         ("rejects", lambda: P.payload_rejects(landing.market_pages, landing.match_payloads, landing.history_payloads)),
         ("entity_dimension", lambda: job.dimension),
         ("team_schedule", lambda: job.schedule),
-        ("entity_history", lambda: I.entity_history(landing, job.codes, store.read(f"{run}/entity_dimension"))),
+        ("entity_history", lambda: I.entity_history(landing, job.codes, store.read(f"{run}/entity_dimension"), job.latest_histories)),
     ]
     written = 0
     for name, build in steps:

@@ -6,6 +6,7 @@ import pytest
 
 from panelkit import queries as Q
 from panelkit.plans import runs as RUNS
+from panelkit.sources import payloads as P
 from panelkit.streaming import jobs as STREAM
 
 
@@ -62,3 +63,16 @@ def test_rerun_keeps_other_versions(spark, odd):
     again = RUNS.write_panel_snapshot(spark, odd)
     assert again.where(F.col("as_of") == 1).count() == 5
     assert again.where(F.col("as_of") > 1).count() == current_rows
+
+
+def test_stored_panel_has_no_file_per_league_season(spark, odd):
+    RUNS.history_upsert_merge(spark, odd)
+    store = RUNS._store(spark, odd, "merge")
+    assert not [f for f in store.read("panel").inputFiles() if "league_id=" in f]
+
+
+def test_restartable_ingest_selects_the_newest_histories_once(spark, tiny, monkeypatch):
+    calls, select = [], P.latest_history_docs
+    monkeypatch.setattr(P, "latest_history_docs", lambda *a, **k: calls.append(a) or select(*a, **k))
+    RUNS.restart_after_stop(spark, tiny)
+    assert len(calls) == 1
