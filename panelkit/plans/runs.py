@@ -178,17 +178,16 @@ def merge_histories(store: Store, landing: Landing, batch: DataFrame, codes: lis
 
 def history_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Build the panel from payloads landed before the cutoff, then merge the later landings."""
-    job, store = Job.from_folder(spark, folder), _store(spark, folder, "merge")
-    landing = job.landing
+    landing, store = load_landing(spark, folder), _store(spark, folder, "merge")
+    codes = I.counter_code_list(landing)
     cutoff = F.lit(MERGE_CUTOFF)
     before = landing.history_payloads.where(F.col("landed_at") < cutoff)
     after = landing.history_payloads.where(F.col("landed_at") >= cutoff)
-    dimension = store.replace("entity_dimension", job.dimension)
-    first = I.entity_history(landing.replace(history_payloads=before), job.codes, dimension)
-    store.replace("panel", first, ["league_id", "season"])
-    store.replace("panel_sources", latest_sources(before))
-    merged = merge_histories(store, landing, after, job.codes, dimension)
-    return merged.select(*I.entity_history(landing, job.codes, dimension).columns)
+    dimension = store.replace("entity_dimension", I.entity_dimension(landing.market_pages))
+    latest = materialize(P.latest_history_docs(before))
+    first = store.replace("panel", I.entity_history(landing, codes, dimension, latest))
+    store.replace("panel_sources", latest.select(*KEY, "fetched_at"))
+    return merge_histories(store, landing, after, codes, dimension).select(*first.columns)
 
 
 # ---------------------------------------------------------------- restartable ingest

@@ -1,6 +1,7 @@
 """Written tables: what a stopped write leaves, appends, and files that stay untouched."""
 
 import os
+import tempfile
 
 import pytest
 from pyspark.errors import PySparkException
@@ -102,3 +103,10 @@ def test_merges_replace_whole_groups_and_no_file(spark, store, monkeypatch):
         merged = store.merge("t", table([(group, i) for i in ids]), table([(group, 0)]), ["k"])
         assert sorted(map(tuple, merged.collect())) == sorted((k, i) for k, ids in expected.items() for i in ids), step
     assert old.items() <= _files(store, "t").items()
+
+
+def test_a_partition_gets_one_file_from_many_tasks(spark):
+    store = Store(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    rows = spark.range(400).selectExpr("id", "id % 5 as season").repartition(8)
+    written = store.replace("panel", rows, ["season"])
+    assert written.count() == 400 and len(written.inputFiles()) == 5
