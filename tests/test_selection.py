@@ -3,6 +3,9 @@
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
+from panelkit.operators import frontier
 from panelkit.operators import selection as S
 from panelkit.plans.lineups import quota_columns
 
@@ -82,3 +85,11 @@ def test_formation_parsing(spark):
     assert got[1] == (1, 3, 0, 5, 2)
     assert got[2] == (1, 3, 2, 4, 1)
     assert all(g == (None,) * 5 for g in got[3:])
+
+
+def test_small_pools_are_solved_by_many_tasks(spark):
+    cands = _cands(spark, [(p, *r) for p in range(12) for r in GOLDEN])
+    reqs = _reqs(spark, [(p, 1, 0, 0, 2, 1, 5000) for p in range(12)])
+    for solved in (S.solve(cands, reqs, ["pool"]), frontier.lineup_frontier(cands, reqs, ["pool"])):
+        places = solved.select("pool", F.spark_partition_id().alias("task")).distinct().collect()
+        assert len({r.pool for r in places}) == 12 and len({r.task for r in places}) > 4
