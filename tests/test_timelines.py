@@ -50,3 +50,10 @@ def test_only_json_numbers_are_read_as_numbers(spark):
     rows = P.parse_histories(table, numbers=True).where("reason is null").select(
         "id", F.col("doc.rodadas")[0]["scouts"]["G"], F.col("doc.rodadas")[0]["preco"]["open"]).orderBy("id").collect()
     assert [tuple(r) for r in rows] == [(0, 1.0, 2.5), (1, 1.0, 2.5), (2, None, None), (3, None, None), (4, None, None)]
+
+
+def test_a_missing_count_is_no_negative_zero(spark):
+    played = {"rodada": 1, "entrou_em_campo": True, "scouts": {"FC": None, "DS": 2}}
+    tables = landing(spark, histories=[(1, 200, {"rodadas": [played]})])
+    row = Job(spark, tables).history.where("played = 1").first()
+    assert str(row.scout_FC) == "0.0" and row.scout_DS == 3.0
