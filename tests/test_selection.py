@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from panelkit.operators import frontier
@@ -93,3 +94,12 @@ def test_small_pools_are_solved_by_many_tasks(spark):
     for solved in (S.solve(cands, reqs, ["pool"]), frontier.lineup_frontier(cands, reqs, ["pool"])):
         places = solved.select("pool", F.spark_partition_id().alias("task")).distinct().collect()
         assert len({r.pool for r in places}) == 12 and len({r.task for r in places}) > 4
+
+
+def test_only_groups_worth_buying_are_merged():
+    # A group for 2 that is worth less than the one for 1 is in no lineup worth buying.
+    keeper = (np.array([S.NEG, 9, 5, 12, S.NEG]), np.array([[0], [1], [2], [3], [0]]))
+    striker = (np.array([S.NEG, 4, S.NEG, S.NEG, S.NEG]), np.array([[0], [7], [0], [0], [0]]))
+    total, ids = S.merge_parts([keeper, striker], 4)
+    assert total.tolist() == [S.NEG, S.NEG, 13, S.NEG, 16]
+    assert ids[[2, 4]].tolist() == [[1, 7], [3, 7]]
