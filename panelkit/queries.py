@@ -18,6 +18,11 @@ def _job(spark: SparkSession, folder: str) -> Job:
     return Job.from_folder(spark, folder)
 
 
+def _current_job(spark: SparkSession, folder: str) -> Job:
+    """For forecasts and lineups of current rounds, which finished seasons have no part in."""
+    return _job(spark, folder).in_play()
+
+
 # ---------------------------------------------------------------- landing
 
 def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +155,7 @@ def approx_distinct_athletes(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 def forecast_points(spark: SparkSession, folder: str) -> DataFrame:
-    return _job(spark, folder).points
+    return _current_job(spark, folder).points
 
 
 def forecast_points_team_form(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,17 +166,17 @@ def forecast_points_team_form(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return _job(spark, folder).prices
+    return _current_job(spark, folder).prices
 
 
 def forecast_appearances(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each athlete is to take the field in the current round, and the points to expect."""
-    job = _job(spark, folder)
+    job = _current_job(spark, folder)
     return FC.forecast_appearances(job.features, job.landing.league_seasons, job.points)
 
 
 def fit_points_ols(spark: SparkSession, folder: str) -> DataFrame:
-    job = _job(spark, folder)
+    job = _current_job(spark, folder)
     return FC.fit_points_ols(job.features, job.landing.league_seasons)
 
 
@@ -191,22 +196,22 @@ def target_correlations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def points_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    job = _job(spark, folder)
+    job = _current_job(spark, folder)
     return FC.points_predictions(job.features, job.landing.league_seasons)
 
 
 def holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    job = _job(spark, folder)
+    job = _current_job(spark, folder)
     return FC.holdout_metrics(job.features, job.landing.league_seasons)
 
 
 def holdout_by_role(spark: SparkSession, folder: str) -> DataFrame:
-    job = _job(spark, folder)
+    job = _current_job(spark, folder)
     return FC.holdout_by_role(job.features, job.landing.league_seasons)
 
 
 def fit_price_slope(spark: SparkSession, folder: str) -> DataFrame:
-    job = _job(spark, folder)
+    job = _current_job(spark, folder)
     return FC.price_model(job.features, job.landing.league_seasons)
 
 

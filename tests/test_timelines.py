@@ -1,12 +1,15 @@
 """Panel rows and trailing means taken straight from history documents (values made up)."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from panelkit.operators import timelines
 from panelkit.plans import features as FT
 from panelkit.plans.context import Job
 from panelkit.sources import payloads as P
-from tests.helpers import landing
+from tests.helpers import T0, landing
 
 LOOKUPS = {"clubes": {"7": {"id": 7, "nome_fantasia": "Sete"}}, "posicoes": {"5": {"id": 5, "nome": "Atacante"}},
            "status": {"7": {"id": 7, "nome": "Provável"}}}
@@ -57,3 +60,23 @@ def test_a_missing_count_is_no_negative_zero(spark):
     tables = landing(spark, histories=[(1, 200, {"rodadas": [played]})])
     row = Job(spark, tables).history.where("played = 1").first()
     assert str(row.scout_FC) == "0.0" and row.scout_DS == 3.0
+
+
+def test_the_last_count_of_a_repeated_code_stands():
+    scouts = pa.array([[("G", 2.0), ("DS", 1.0), ("G", 3.0)], [("G", 2.0), ("G", None)]], pa.map_(pa.string(), pa.float64()))
+    lines = timelines._counters(scouts, np.array([0, 0]), np.array([[8.0, 1.5]]), ["G", "DS"])
+    assert lines.tolist() == [[24.0, 0.0], [1.5, 0.0]]
+
+
+def test_finished_seasons_have_no_part_in_forecasts(spark):
+    market = [{"atleta_id": 1, "apelido": "1", "rodada_id": 2, "clube_id": 7, "posicao_id": 5, "status_id": 7}]
+    tables = landing(spark, market=[(1, 200, {**LOOKUPS, "atletas": market})], seasons=[
+        (1, season, "Liga", 1, 38, current, "4-3-3", 137.0, T0) for season, current in ((2025, None), (2026, 6))],
+        histories=[(1, 200, {"preco": 9.5, "mpv": "3", "rodadas": [_round(n, 1) for n in range(1, 6)]})])
+    earlier = {name: getattr(tables, name).withColumn("season", F.lit(2025)) for name in ("market_pages", "history_payloads")}
+    both = Job(spark, tables.replace(**{name: getattr(tables, name).union(df) for name, df in earlier.items()}))
+    current = both.in_play()
+    assert {r.season for r in both.features.collect()} == {2025, 2026}
+    assert {r.season for r in current.latest_histories.collect()} == {2026}
+    assert current.points.collect() == both.points.collect() != []
+    assert current.features.orderBy("period").collect() == both.features.where("season = 2026").orderBy("period").collect()
