@@ -266,7 +266,8 @@ def lineups_all_formations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lineups_by_objective(spark: SparkSession, folder: str) -> DataFrame:
-    job = _job(spark, folder)
+    whole = _job(spark, folder)
+    job = whole.in_play(whole.codes)
     return LU.lineups_by_objective(job.features, job.landing.league_seasons)
 
 
