@@ -70,14 +70,14 @@ def forecast_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def pick_lineups_job(spark: SparkSession, folder: str) -> DataFrame:
     """Validate scenarios, solve them, write the lineups table and return it."""
-    job, store = Job.from_folder(spark, folder), _store(spark, folder)
+    job, store = Job.from_folder(spark, folder).in_play(), _store(spark, folder)
     store.replace("scenario_quotas", job.quotas)
     return store.replace("lineups", job.lineups)
 
 
 def lineup_frontier_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write every lineup worth buying at some budget, so that later budgets are lookups; return the table."""
-    job, store = Job.from_folder(spark, folder), _store(spark, folder)
+    job, store = Job.from_folder(spark, folder).in_play(), _store(spark, folder)
     return store.replace("lineup_frontier", LU.current_frontier(job.pool, job.landing.league_seasons), ["league_id", "season"])
 
 

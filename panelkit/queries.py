@@ -227,21 +227,21 @@ def formation_quotas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def eligible_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    job = _job(spark, folder)
+    job = _current_job(spark, folder)
     return LU.eligible_candidates(job.quotas, job.pool)
 
 
 def roles_present(spark: SparkSession, folder: str) -> DataFrame:
-    job = _job(spark, folder)
+    job = _current_job(spark, folder)
     return LU.roles_present(job.quotas, job.pool)
 
 
 def pick_lineups(spark: SparkSession, folder: str) -> DataFrame:
-    return _job(spark, folder).lineups
+    return _current_job(spark, folder).lineups
 
 
 def lineup_bench(spark: SparkSession, folder: str) -> DataFrame:
-    job = _job(spark, folder)
+    job = _current_job(spark, folder)
     return LU.lineup_bench(job.lineups, job.quotas, job.pool)
 
 
@@ -251,12 +251,12 @@ def role_floor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lineup_report(spark: SparkSession, folder: str) -> DataFrame:
-    job = _job(spark, folder)
+    job = _current_job(spark, folder)
     return LU.lineup_report(job.lineups, job.quotas, job.pool, job.current_rows, job.dimension)
 
 
 def lineups_budget_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    job = _job(spark, folder)
+    job = _current_job(spark, folder)
     return LU.lineups_budget_sweep(job.quotas, job.pool)
 
 
@@ -273,7 +273,7 @@ def lineups_by_objective(spark: SparkSession, folder: str) -> DataFrame:
 
 def lineup_points_range(spark: SparkSession, folder: str) -> DataFrame:
     """How many points each requested lineup may really score, judged by recent forecast errors."""
-    job = _job(spark, folder)
+    job = _current_job(spark, folder)
     return LU.lineup_points_range(job.lineups, job.quotas, job.points, FC.recent_errors(job.features, job.landing.league_seasons))
 
 
